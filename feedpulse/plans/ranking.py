@@ -3,16 +3,14 @@
 Samples join each device-item's latest logged feature set to the strongest
 action the device took on the item (click 1, like or comment 3, none -1).
 The dense sample holds 13 numeric features; the hashed samples hold one-hot
-feature names hashed into a 10^6 space.  Models are fitted on the cluster
-(distributed Newton steps for the small dense logistic model, MLlib for the
-rest); nothing is copied to one machine.
+feature names hashed into a 10^6 space.  Models are fitted on the cluster:
+the dense logistic models (L2 and L1, with a regularised bias feature) by
+distributed second-order steps that fit every cross-validation fold in the
+same pass, the linear SVM and the hashed model with MLlib.
+Nothing is copied to one machine.
 
 The ranker's objective regularises its bias like any other weight:
 0.5 |w|^2 + C sum log(1 + exp(-y w.x)) with x ending in a constant 1.
-MLlib leaves a constant column out of its fits, so for the MLlib models
-each row with an odd key hash is replaced by (-x, -y): the objective only
-depends on y (w.x), so its optimum is unchanged, while the bias column now varies and is fitted and
-penalised like the rest.
 """
 
 from __future__ import annotations
@@ -22,15 +20,15 @@ import math
 import numpy as np
 
 from pyspark.ml.classification import LinearSVC, LogisticRegression
-from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse import config
 from feedpulse.functions.hashing import hash_index
 from feedpulse.operators.auc import exact_auc
-from feedpulse.operators.newton import fit_logistic
+from feedpulse.operators.newton import fit_linear_models, fit_logistic
 from feedpulse.plans.ingest import latest_sample_features
 from feedpulse.sources.events import events_in_days
 from feedpulse.sources.tables import Tables
@@ -162,43 +160,42 @@ LABEL_DISTRIBUTION_SQL = ("with " + _SAMPLE_CTE + " select label, count(*) as ro
 # ---------------------------------------------------------------- dense training data
 
 
-def training_rows(sample: DataFrame, flip_seed: int = 11) -> DataFrame:
-    """(did, news_id, label, y, x, fx, target): x = the 13 values plus a
-    constant 1; (fx, target) = (x, y > 0) or its sign-flipped copy."""
+def training_rows(sample: DataFrame) -> DataFrame:
+    """(did, news_id, label, x, y): x = the 13 values (absent indices 0)
+    plus a constant 1, y = +1 for a positive label and -1 otherwise."""
     dense = F.transform(F.sequence(F.lit(1), F.lit(len(DENSE_FEATURES))),
                         lambda i: F.coalesce(F.element_at(F.map_from_arrays("indices", "values"), i), F.lit(0.0)))
     x = F.concat(dense, F.array(F.lit(1.0)))
-    rows = sample.select("did", "news_id", "label", x.alias("x")).withColumn(
+    return sample.select("did", "news_id", "label", x.alias("x")).withColumn(
         "y", F.when(F.col("label") > 0, F.lit(1.0)).otherwise(F.lit(-1.0)))
-    flip = F.pmod(F.xxhash64(F.lit(flip_seed), "did", "news_id"), F.lit(2)) == 1
+
+
+def _sign_flipped(train: DataFrame, seed: int = 11) -> DataFrame:
+    """Rows for MLlib fits without an intercept: each row with an odd key
+    hash becomes (-x, -y).  The objective depends only on y (w.x), so its
+    optimum is unchanged, while the constant bias column now varies and is
+    fitted and penalised like the other weights."""
+    flip = F.pmod(F.xxhash64(F.lit(seed), "did", "news_id"), F.lit(2)) == 1
     fx = F.when(flip, F.transform("x", lambda v: -v)).otherwise(F.col("x"))
     fy = F.when(flip, -F.col("y")).otherwise(F.col("y"))
-    return rows.withColumn("features", array_to_vector(fx)).withColumn("target", (fy > 0).cast("double"))
-
+    return train.select(array_to_vector(fx).alias("features"), (fy > 0).cast("double").alias("target"))
 
-def fit_linear(train: DataFrame, c: float = 1.0, kind: str = "l2_logistic", n: int | None = None) -> list[float]:
-    """Weights (bias last) minimising the ranker objective on ``train``.
 
-    l2_logistic: 0.5|w|^2 + C sum log-loss, solved exactly by distributed
-    Newton steps.  l1_logistic: |w|_1 + C sum log-loss, and l2_svm:
-    0.5|w|^2 + C sum hinge, fitted with MLlib in its mean-loss form
-    (regParam = 1/(C*N)) on the sign-flipped rows.
-    """
+def fit_linear(train: DataFrame, c: float = 1.0, kind: str = "l2_logistic") -> list[float]:
+    """Weights (bias last) minimising the ranker objective on ``train``:
+    l2_logistic 0.5|w|^2 + C sum log-loss and l1_logistic |w|_1 + C sum
+    log-loss by distributed (proximal) Newton steps; l2_svm 0.5|w|^2 + C sum
+    hinge with MLlib's LinearSVC in its mean-loss form (regParam = 1/(C N))."""
     dim = len(DENSE_FEATURES) + 1
-    if kind == "l2_logistic":
+    if kind != "l2_svm":
         data = train.select(F.lit(0).alias("model"), "x", "y")
-        return [float(v) for v in fit_logistic(data, dim, {0: c})[0]]
-    n = n if n is not None else train.count()
+        return [float(v) for v in fit_linear_models(data, dim, {0: c}, kind)[0]]
+    n = train.count()
     if n == 0:
         return [0.0] * dim
-    reg = 1.0 / (c * n)
-    if kind == "l2_svm":
-        est = LinearSVC(featuresCol="features", labelCol="target", regParam=reg, fitIntercept=False,
-                        standardization=False, maxIter=300, tol=1e-7)
-    else:
-        est = LogisticRegression(featuresCol="features", labelCol="target", regParam=reg, elasticNetParam=1.0,
-                                 fitIntercept=False, standardization=False, maxIter=1000, tol=1e-9)
-    return [float(v) for v in est.fit(train.select("features", "target")).coefficients.toArray()]
+    est = LinearSVC(featuresCol="features", labelCol="target", regParam=1.0 / (c * n), fitIntercept=False,
+                    standardization=False, maxIter=300, tol=1e-7)
+    return [float(v) for v in est.fit(_sign_flipped(train)).coefficients.toArray()]
 
 
 def weights_frame(spark: SparkSession, w: list[float]) -> DataFrame:
