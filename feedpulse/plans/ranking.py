@@ -312,42 +312,66 @@ def ranker_cv_job(spark: SparkSession, root: str, c: float = 1.0, k: int = 5) ->
 
 
 def ranker_cost_search(spark: SparkSession, rows: DataFrame, k: int = 5, seed: int = 13, max_c: float = 1024.0,
-                       patience: int = 3, tol: float = 1e-4) -> DataFrame:
+                       patience: int = 3, tol: float = 1e-4, chunk: int = 8) -> DataFrame:
     """Cross-validated accuracy for C = 2^j from the largest power of two
     not above 1 / (N * max squared row norm), doubling until ``patience``
     successive candidates leave the full-data weights unchanged (relative
-    change below ``tol``), or past ``max_c``.  Each candidate fits its k fold
-    models and the full model together, warm-started from the previous
-    candidate.  Exactly one row is marked best (highest accuracy, then
-    smallest C)."""
+    change below ``tol``), or past ``max_c``.  Candidates are fitted
+    ``chunk`` at a time: every fold model and the full model of each
+    candidate in the chunk share the same passes, warm-started from the
+    previous chunk's last candidate.  Exactly one row is marked best
+    (highest accuracy, then smallest C)."""
     stats = rows.agg(F.count(F.lit(1)).alias("n"),
                      F.max(F.aggregate("x", F.lit(0.0), lambda s, v: s + v * v)).alias("r2")).first()
     n, r2 = int(stats["n"]), float(stats["r2"] or 0.0)
     if n == 0 or r2 == 0:
         return spark.createDataFrame([], "c double, accuracy double, best boolean")
     dim = len(DENSE_FEATURES) + 1
-    c = 2.0 ** math.floor(math.log2(1.0 / (n * r2)))
-    data = _fold_data(rows, k, seed, with_full=True).cache()
-    results, prev, same, warm = [], None, 0, None
-    while c <= max_c:
-        weights = fit_logistic(data, dim, {m: c for m in range(k + 1)}, start=warm)
-        held = _held_out(rows, weights, k, seed)
-        acc = held.agg(F.avg(((F.col("s") >= 0) == F.col("pos")).cast("double"))).first()[0] or 0.0
-        results.append((float(c), float(acc)))
-        w = weights[k]
-        if prev is not None and float(np.abs(w - prev).max()) <= tol * float(np.abs(prev).max()):
-            same += 1
-            if same >= patience:
-                break
-        else:
-            same = 0
-        prev, warm = w, weights
-        c *= 2.0
-    data.unpersist()
+    c0 = 2.0 ** math.floor(math.log2(1.0 / (n * r2)))
+    cands = []
+    while c0 * 2 ** len(cands) <= max_c:
+        cands.append(c0 * 2 ** len(cands))
+    per = k + 1  # k fold models and the full model
+    folds = _fold_data(rows, k, seed, with_full=True).cache()
+    scored_rows = _folds(rows, k, seed).select("fold", "x", (F.col("label") > 0).alias("pos")).cache()
+    results, prev, same, warm, stop = [], None, 0, None, False
+    for start in range(0, len(cands), chunk):
+        part = cands[start:start + chunk]
+        data = folds.select(F.explode(F.sequence(F.lit(0), F.lit(len(part) - 1))).alias("cand"), "model", "x", "y") \
+            .select((F.col("cand") * per + F.col("model")).alias("model"), "x", "y")
+        costs = {ci * per + m: cv for ci, cv in enumerate(part) for m in range(per)}
+        begin = {ci * per + m: warm[m] for ci in range(len(part)) for m in range(per)} if warm else None
+        weights = fit_linear_models(data, dim, costs, "l2_logistic", start=begin)
+        wdf = spark.createDataFrame([(ci, m, [float(v) for v in weights[ci * per + m]])
+                                     for ci in range(len(part)) for m in range(k)], "cand int, fold int, w array<double>")
+        held = scored_rows.join(F.broadcast(wdf), "fold").select(
+            "cand", ((decision_of("x", "w") >= 0) == F.col("pos")).cast("double").alias("hit"))
+        acc = {r["cand"]: float(r["a"]) for r in held.groupBy("cand").agg(F.avg("hit").alias("a")).collect()}
+        for ci, cv in enumerate(part):
+            results.append((float(cv), acc.get(ci, 0.0)))
+            w = weights[ci * per + k]
+            if prev is not None and float(np.abs(w - prev).max()) <= tol * max(float(np.abs(prev).max()), 1e-300):
+                same += 1
+                if same >= patience:
+                    stop = True
+                    break
+            else:
+                same = 0
+            prev = w
+        warm = {m: weights[(len(part) - 1) * per + m] for m in range(per)}
+        if stop:
+            break
+    folds.unpersist()
+    scored_rows.unpersist()
     best = max(results, key=lambda t: (t[1], -t[0]))
     return spark.createDataFrame([(cv, a, cv == best[0]) for cv, a in results], "c double, accuracy double, best boolean")
 
 
+def decision_of(x: str, w: str) -> Column:
+    """w . x for two array columns."""
+    return F.aggregate(F.zip_with(F.col(x), F.col(w), lambda a, b: a * b), F.lit(0.0), lambda s, v: s + v)
+
+
 def ranker_cost_search_job(spark: SparkSession, root: str) -> DataFrame:
     return ranker_cost_search(spark, _dense_rows(spark, root))
 
@@ -371,13 +395,17 @@ def ranker_regression_eval_job(spark: SparkSession, root: str, c: float = 1.0) -
 
 def ranker_multiclass(spark: SparkSession, sample: DataFrame, c: float = 1.0) -> DataFrame:
     """One-vs-rest: for each label value, the regularised-bias logistic
-    model of 'this label' against the rest.  Rows (label, idx, weight)."""
+    model of 'this label' against the rest, all fitted in the same passes.
+    Rows (label, idx, weight)."""
+    # The label values of the sample: a handful of distinct values.
     labels = sorted(r["label"] for r in sample.select("label").distinct().collect())
-    out = []
-    for lab in labels:
-        one = sample.withColumn("label", F.when(F.col("label") == lab, F.lit(1)).otherwise(F.lit(-1)))
-        w = fit_linear(training_rows(one), c)
-        out.extend((int(lab), i + 1, float(v)) for i, v in enumerate(w))
+    rows = training_rows(sample)
+    which = F.array(*[F.lit(v) for v in labels])
+    data = rows.select(F.posexplode(which).alias("model", "one"), "x", "label").select(
+        "model", "x", F.when(F.col("label") == F.col("one"), F.lit(1.0)).otherwise(F.lit(-1.0)).alias("y"))
+    dim = len(DENSE_FEATURES) + 1
+    weights = fit_linear_models(data, dim, {m: c for m in range(len(labels))})
+    out = [(int(lab), i + 1, float(v)) for m, lab in enumerate(labels) for i, v in enumerate(weights[m])]
     return spark.createDataFrame(out, "label int, idx int, weight double")
 
 
