@@ -210,7 +210,9 @@ def decision(w: list[float], x: str = "x") -> Column:
 
 
 def _dense_rows(spark: SparkSession, root: str, days=None) -> DataFrame:
-    return training_rows(ctr_sample_dense_job(spark, root, days))
+    """The dense training rows, kept (memory, then disk) for the several
+    passes of a fit and the scoring that follows it."""
+    return training_rows(ctr_sample_dense_job(spark, root, days)).persist()
 
 
 def ranker_train_job(spark: SparkSession, root: str, c: float = 1.0) -> DataFrame:
@@ -273,15 +275,6 @@ def _folds(rows: DataFrame, k: int, seed: int) -> DataFrame:
     return rows.withColumn("fold", F.pmod(F.xxhash64(F.lit(seed), "did", "news_id"), F.lit(k)).cast("int"))
 
 
-def _fold_data(rows: DataFrame, k: int, seed: int, with_full: bool = False) -> DataFrame:
-    """Training rows of every fold model: a row of fold f trains models
-    0..k-1 except f (and model k, the full-data model, when asked)."""
-    r = _folds(rows, k, seed)
-    last = k if with_full else k - 1
-    models = F.filter(F.sequence(F.lit(0), F.lit(last)), lambda m: m != F.col("fold"))
-    return r.select(F.explode(models).alias("model"), "x", "y")
-
-
 def _held_out(rows: DataFrame, weights: dict, k: int, seed: int) -> DataFrame:
     """Decision value of each row under the model that did not see its fold."""
     wdf = rows.sparkSession.createDataFrame([(int(m), [float(v) for v in w]) for m, w in weights.items() if m < k],
@@ -293,9 +286,11 @@ def _held_out(rows: DataFrame, weights: dict, k: int, seed: int) -> DataFrame:
 
 def cross_validated(rows: DataFrame, c: float, k: int = 5, seed: int = 13) -> DataFrame:
     """Held-out decision values: each fold scored by the model fitted on the
-    other folds; all k models are fitted together, one pass per step."""
+    other folds; all k models are fitted together, each pass reading every
+    row once."""
     dim = len(DENSE_FEATURES) + 1
-    weights = fit_logistic(_fold_data(rows, k, seed), dim, {m: c for m in range(k)})
+    data = _folds(rows, k, seed).select(F.col("fold").alias("model"), "x", "y")
+    weights = fit_linear_models(data, dim, {m: c for m in range(k)}, holdout={m: m for m in range(k)})
     return _held_out(rows, weights, k, seed)
 
 
@@ -312,7 +307,7 @@ def ranker_cv_job(spark: SparkSession, root: str, c: float = 1.0, k: int = 5) ->
 
 
 def ranker_cost_search(spark: SparkSession, rows: DataFrame, k: int = 5, seed: int = 13, max_c: float = 1024.0,
-                       patience: int = 3, tol: float = 1e-4, chunk: int = 8) -> DataFrame:
+                       patience: int = 3, tol: float = 1e-4, chunk: int = 64) -> DataFrame:
     """Cross-validated accuracy for C = 2^j from the largest power of two
     not above 1 / (N * max squared row norm), doubling until ``patience``
     successive candidates leave the full-data weights unchanged (relative
@@ -331,17 +326,16 @@ def ranker_cost_search(spark: SparkSession, rows: DataFrame, k: int = 5, seed: i
     cands = []
     while c0 * 2 ** len(cands) <= max_c:
         cands.append(c0 * 2 ** len(cands))
-    per = k + 1  # k fold models and the full model
-    folds = _fold_data(rows, k, seed, with_full=True).cache()
+    per = k + 1  # k fold models and the full model (holding out no fold)
+    folds = _folds(rows, k, seed).select(F.col("fold").alias("model"), "x", "y").cache()
     scored_rows = _folds(rows, k, seed).select("fold", "x", (F.col("label") > 0).alias("pos")).cache()
     results, prev, same, warm, stop = [], None, 0, None, False
     for start in range(0, len(cands), chunk):
         part = cands[start:start + chunk]
-        data = folds.select(F.explode(F.sequence(F.lit(0), F.lit(len(part) - 1))).alias("cand"), "model", "x", "y") \
-            .select((F.col("cand") * per + F.col("model")).alias("model"), "x", "y")
         costs = {ci * per + m: cv for ci, cv in enumerate(part) for m in range(per)}
+        holdout = {ci * per + m: (m if m < k else -1) for ci in range(len(part)) for m in range(per)}
         begin = {ci * per + m: warm[m] for ci in range(len(part)) for m in range(per)} if warm else None
-        weights = fit_linear_models(data, dim, costs, "l2_logistic", start=begin)
+        weights = fit_linear_models(folds, dim, costs, "l2_logistic", start=begin, holdout=holdout, rel_gain=1e-12)
         wdf = spark.createDataFrame([(ci, m, [float(v) for v in weights[ci * per + m]])
                                      for ci in range(len(part)) for m in range(k)], "cand int, fold int, w array<double>")
         held = scored_rows.join(F.broadcast(wdf), "fold").select(

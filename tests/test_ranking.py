@@ -245,3 +245,18 @@ def test_metrics_and_cv_are_bounded_and_repeatable(built):
     a = ranking.ranker_cv(rows, k=3).first()
     b = ranking.ranker_cv(rows, k=3).first()
     assert a == b and a["rows"] == rows.count() and 0 <= a["accuracy"] <= 1
+
+
+def test_cross_validation_matches_per_fold_fits(built):
+    _, _, sample = built
+    rows = ranking.training_rows(sample).cache()
+    held = {(r.did, r.news_id): r.s for r in ranking.cross_validated(rows, 1.0, k=3, seed=13).collect()}
+    folds = {(r.did, r.news_id): r.fold for r in ranking._folds(rows, 3, 13).select("did", "news_id", "fold").collect()}
+    data = rows.select("did", "news_id", "x", "y").collect()
+    assert len(held) == len(data)
+    for f in range(3):
+        train = [r for r in data if folds[(r.did, r.news_id)] != f]
+        w = _l2(np.array([list(r.x) for r in train]), np.array([r.y for r in train]))
+        for r in data:
+            if folds[(r.did, r.news_id)] == f:
+                assert held[(r.did, r.news_id)] == pytest.approx(float(np.dot(r.x, w)), rel=1e-6, abs=1e-8)
