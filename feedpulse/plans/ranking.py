@@ -202,6 +202,16 @@ def weights_frame(spark: SparkSession, w: list[float]) -> DataFrame:
     return spark.createDataFrame([(i + 1, float(v)) for i, v in enumerate(w)], "idx int, weight double")
 
 
+def save_weights(weights: DataFrame, path: str) -> None:
+    """Save a fitted model as its (idx, weight) rows, replacing the previous one."""
+    weights.write.mode("overwrite").parquet(path)
+
+
+def load_weights(spark: SparkSession, path: str) -> list[float]:
+    """Weights of a saved model, in index order (the model has 14 values)."""
+    return [float(r["weight"]) for r in spark.read.parquet(path).orderBy("idx").collect()]
+
+
 def decision(w: list[float], x: str = "x") -> Column:
     """w . x for the array column ``x``; entries beyond the model count 0."""
     wl = F.array(*[F.lit(float(v)) for v in w])
@@ -290,7 +300,8 @@ def cross_validated(rows: DataFrame, c: float, k: int = 5, seed: int = 13) -> Da
     row once."""
     dim = len(DENSE_FEATURES) + 1
     data = _folds(rows, k, seed).select(F.col("fold").alias("model"), "x", "y")
-    weights = fit_linear_models(data, dim, {m: c for m in range(k)}, holdout={m: m for m in range(k)})
+    # Held-out signs and ranks need weights to ~1e-6, not to the last digit.
+    weights = fit_linear_models(data, dim, {m: c for m in range(k)}, holdout={m: m for m in range(k)}, rel_gain=1e-13)
     return _held_out(rows, weights, k, seed)
 
 
