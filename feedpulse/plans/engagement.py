@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedpulse import config
-from feedpulse.functions.dates import day_of_ms, epoch_ms, epoch_s, to_date, to_datetime, ts_literal
+from feedpulse.functions.dates import epoch_ms, epoch_s, to_date, to_datetime, ts_literal
 from feedpulse.functions.devices import has_device
 from feedpulse.operators.feed import clicked_items, flag_clicked, safe_ratio, view_items
 from feedpulse.operators.topk import top_k

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from feedpulse import config
 from feedpulse.functions.hashing import hash_index
 from feedpulse.operators.auc import exact_auc
-from feedpulse.operators.newton import fit_linear_models, fit_logistic
+from feedpulse.operators.newton import fit_linear_models
 from feedpulse.plans.ingest import latest_sample_features
 from feedpulse.sources.events import events_in_days
 from feedpulse.sources.tables import Tables

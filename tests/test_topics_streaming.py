@@ -4,7 +4,6 @@ streams, on small inputs."""
 import os
 
 import numpy as np
-import pytest
 
 from feedpulse.plans import topics
 from feedpulse.streaming import counters
