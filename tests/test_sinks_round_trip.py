@@ -2,6 +2,8 @@
 
 import tempfile
 
+from pyspark.sql import functions as F
+
 from feedpulse.plans import ranking, similarity, topics
 
 
@@ -28,3 +30,26 @@ def test_vector_and_similarity_lines(spark):
     cos = spark.createDataFrame([("a", 2, "c", 0.5), ("a", 1, "b", 0.9)],
                                 "item string, rank int, neighbour string, cosine double")
     assert [r.line for r in similarity.similarity_lists(cos).collect()] == ["b:0.9;c:0.5"]
+
+
+def test_text_formats_round_trip(spark):
+    from pyspark.sql import types as T
+
+    from feedpulse.sources import text_formats as tf
+
+    with tempfile.TemporaryDirectory(prefix="formats-") as d:
+        vecs = spark.createDataFrame([("a", [0.25, 0.75]), ("b", [1.0])], "url_sign string, topic array<double>")
+        topics.write_vector_lines(vecs, f"{d}/vec")
+        assert sorted((r.id, list(r.vec)) for r in tf.read_vector_lines(spark, f"{d}/vec").collect()) == [
+            ("a", [0.25, 0.75]), ("b", [1.0])]
+        cos = spark.createDataFrame([("a", 1, "b", 0.9), ("a", 2, "c", 0.5)],
+                                    "item string, rank int, neighbour string, cosine double")
+        lines = similarity.similarity_lists(cos).select(F.concat_ws("\t", "item", "line").alias("line"))
+        similarity.write_lines(lines, f"{d}/sim")
+        got = sorted(tuple(r) for r in tf.read_similarity_lists(spark, f"{d}/sim").collect())
+        assert got == [("a", 1, "b", 0.9), ("a", 2, "c", 0.5)]
+        spark.createDataFrame([("x1,some text, with a comma",)], "value string").write.text(f"{d}/docs")
+        assert [tuple(r) for r in tf.read_id_text(spark, f"{d}/docs").collect()] == [("x1", "some text, with a comma")]
+        schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("n", T.IntegerType())])
+        tf.write_tsv(spark.createDataFrame([("a", 1), ("b", 2)], schema), f"{d}/tsv", single_file=True)
+        assert sorted(tuple(r) for r in tf.read_tsv(spark, f"{d}/tsv", schema).collect()) == [("a", 1), ("b", 2)]
