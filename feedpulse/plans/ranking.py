@@ -181,15 +181,18 @@ def _sign_flipped(train: DataFrame, seed: int = 11) -> DataFrame:
     return train.select(array_to_vector(fx).alias("features"), (fy > 0).cast("double").alias("target"))
 
 
-def fit_linear(train: DataFrame, c: float = 1.0, kind: str = "l2_logistic") -> list[float]:
+def fit_linear(train: DataFrame, c: float = 1.0, kind: str = "l2_logistic",
+               class_weights: dict[int, float] | None = None) -> list[float]:
     """Weights (bias last) minimising the ranker objective on ``train``:
     l2_logistic 0.5|w|^2 + C sum log-loss and l1_logistic |w|_1 + C sum
     log-loss by distributed (proximal) Newton steps; l2_svm 0.5|w|^2 + C sum
-    hinge with MLlib's LinearSVC in its mean-loss form (regParam = 1/(C N))."""
+    hinge with MLlib's LinearSVC in its mean-loss form (regParam = 1/(C N)).
+    ``class_weights`` ({1: w_pos, -1: w_neg}) weights the logistic loss of
+    each row by its class."""
     dim = len(DENSE_FEATURES) + 1
     if kind != "l2_svm":
         data = train.select(F.lit(0).alias("model"), "x", "y")
-        return [float(v) for v in fit_linear_models(data, dim, {0: c}, kind)[0]]
+        return [float(v) for v in fit_linear_models(data, dim, {0: c}, kind, class_weights=class_weights)[0]]
     n = train.count()
     if n == 0:
         return [0.0] * dim
@@ -225,8 +228,9 @@ def _dense_rows(spark: SparkSession, root: str, days=None) -> DataFrame:
     return training_rows(ctr_sample_dense_job(spark, root, days)).persist()
 
 
-def ranker_train_job(spark: SparkSession, root: str, c: float = 1.0) -> DataFrame:
-    return weights_frame(spark, fit_linear(_dense_rows(spark, root), c, "l2_logistic"))
+def ranker_train_job(spark: SparkSession, root: str, c: float = 1.0,
+                     class_weights: dict[int, float] | None = None) -> DataFrame:
+    return weights_frame(spark, fit_linear(_dense_rows(spark, root), c, "l2_logistic", class_weights))
 
 
 def ranker_l1_train_job(spark: SparkSession, root: str, c: float = 1.0) -> DataFrame:

@@ -260,3 +260,18 @@ def test_cross_validation_matches_per_fold_fits(built):
         for r in data:
             if folds[(r.did, r.news_id)] == f:
                 assert held[(r.did, r.news_id)] == pytest.approx(float(np.dot(r.x, w)), rel=1e-6, abs=1e-8)
+
+
+def test_class_weights_match_weighted_newton(built):
+    _, _, sample = built
+    X, y = _xy(sample)
+    cw = {1: 3.0, -1: 0.5}
+    r = np.where(y > 0, cw[1], cw[-1])
+    w = np.zeros(X.shape[1])
+    for _ in range(100):
+        s = 1 / (1 + np.exp(y * (X @ w)))
+        g = w - X.T @ (r * y * s)
+        H = np.eye(len(w)) + (X.T * (r * s * (1 - s))) @ X
+        w = w - np.linalg.solve(H, g)
+    got = np.array(ranking.fit_linear(ranking.training_rows(sample), 1.0, "l2_logistic", cw))
+    assert np.allclose(got, w, rtol=1e-6, atol=1e-8)
