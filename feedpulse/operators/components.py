@@ -10,23 +10,25 @@ few rounds.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.session import checkpoint_dir
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100,
-                         checkpoint_every: int = 3) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", checkpoint_every: int = 3) -> DataFrame:
     """(node, component) for every node of ``edges``; component = the
-    smallest node id connected to it.  Node ids must be comparable."""
+    smallest node id connected to it.  Node ids must be comparable.  Labels
+    only ever fall, so the rounds end by themselves."""
     spark = edges.sparkSession
     checkpoint_dir(spark)
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a") != F.col("b"))
     both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
     labels = both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("label"))
     labels = labels.checkpoint()
-    for i in range(max_rounds):
+    for i in count():
         hop = both.join(labels.withColumnRenamed("node", "b").withColumnRenamed("label", "lb"), "b") \
             .groupBy(F.col("a").alias("node")).agg(F.min("lb").alias("nl"))
         step = labels.join(hop, "node", "left").select("node", F.least("label", F.coalesce("nl", "label")).alias("label"))
