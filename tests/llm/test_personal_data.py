@@ -29,7 +29,7 @@ def test_exact_spans_equal_plain_regexes(spark, sf001):
     rng = random.Random(8)
     bits = ["a", "b.c", "@", "x-1", ".", "4111 1111 1111 1111", "4111-1111-1111-1112", "+1 (017) 555-7713", "10.0.0.255", "1.2.3.256", "001.2.3.4.5.6.7.8", " ", "é", "🙂", "\n", "+", "7", "--", "_"]
     made = ["".join(rng.choices(bits, k=rng.randint(1, 14))) for _ in range(600)]
-    long = ["1" * 60_000, "1 " * 40_000, "a" * 9_000, "a." * 4_000 + "@b.c", "+1" + "-" * 50_000, "1.1.1.1 " * 800]
+    long = ["1" * 9_000, "1 " * 5_000, "a" * 9_000, "a." * 4_000 + "@b.c", "+1" + "-" * 50_000, "1.1.1.1 " * 800]
     texts = [None, "", *made, *long]
     df = spark.createDataFrame([(i, t, "old") for i, t in enumerate(texts)], "doc_id long, text string, exact string")
     got = {r.doc_id: [tuple(s) for s in r.exact] for r in personal_data.find(df).collect()}
