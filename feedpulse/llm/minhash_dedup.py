@@ -215,3 +215,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
     """Component and kept flag of every document."""
     return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` without the near duplicates of documents with smaller ids."""
+    gone = near_duplicates(docs, id_col, text_col).where("not kept").select(id_col).distinct()
+    return docs.join(gone, id_col, "left_anti").select(docs.columns)
