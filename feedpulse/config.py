@@ -28,18 +28,18 @@ DEFAULT_AS_OF = _dt.datetime(2026, 10, 31, 0, 0, 0)
 # Length of the default day range that ends at ``DEFAULT_AS_OF``.
 DEFAULT_SPAN_DAYS = 30
 
-# Rows of the event log may be filed in a day folder up to this many days
-# before / after the UTC day of their event time.  Day-range scans read the
-# folders [start - early, end + late) and then filter on the event day, so
-# late rows are kept and pruning still bounds the scan.
-FILING_EARLY_DAYS = 1
-FILING_LATE_DAYS = 3
+# How long the live counters keep a day open for late rows.
+LIVE_LATE_DAYS = 3
 
 
 def default_as_of() -> _dt.datetime:
     return DEFAULT_AS_OF
 
 
+# Days of logged features that the click models learn from.
+SAMPLE_DAYS = 10
+
+
 def default_days(span: int = DEFAULT_SPAN_DAYS) -> tuple[_dt.date, _dt.date]:
     """Half-open day range of ``span`` days ending at the default as_of."""
     end = DEFAULT_AS_OF.date()

@@ -1,29 +1,24 @@
 """128-bit similarity fingerprints of token lists.
 
-Each token gets a 128-bit polynomial string hash (start with the first
-character shifted left by 7, then per character multiply by 1000003 and
-xor the character code, modulo 2^128, finally xor the length).  Bit i of the
-fingerprint is set when at least half of the tokens have bit i set; an empty
-token list therefore gives all ones.  Near-duplicate texts have fingerprints
-a few bits apart.
-
-The per-token hash needs 128-bit integers, so it runs in an Arrow-batched
-pandas UDF; votes are counted with numpy.  The fingerprint is returned as
-two signed 64-bit halves (for Hamming distance with ``bit_count``), the
-128-character bit string, and band keys for candidate search.
+Each token gives two 64-bit hashes, computed by Spark.  Bit i of the
+fingerprint is set when at least half of the tokens have bit i set, so
+near-duplicate texts have fingerprints a few bits apart.  A text without
+tokens has all bits set; callers leave such texts out before comparing.
+
+The votes are counted with numpy in an Arrow-batched pandas UDF.  The
+fingerprint is returned as two signed 64-bit halves (for Hamming distance
+with ``bit_count``), the 128-character bit string, and band keys for
+candidate search.
 """
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MASK128 = (1 << 128) - 1
 MASK64 = (1 << 64) - 1
 FINGERPRINT_TYPE = T.StructType([T.StructField("hi", T.LongType()), T.StructField("lo", T.LongType()),
                                  T.StructField("bits", T.StringType()),
@@ -33,28 +28,12 @@ FINGERPRINT_TYPE = T.StructType([T.StructField("hi", T.LongType()), T.StructFiel
 N_BANDS = 5
 
 
-@lru_cache(maxsize=1 << 18)
-def token_hash(token: str) -> int:
-    if token == "":
-        return 0
-    x = ord(token[0]) << 7
-    for ch in token:
-        x = ((x * 1000003) ^ ord(ch)) & MASK128
-    return x ^ len(token)
-
-
-def _bits_matrix(hashes: list[int]) -> np.ndarray:
-    """(tokens x 128) 0/1 matrix, column i = bit i."""
-    raw = b"".join(h.to_bytes(16, "little") for h in hashes)
-    arr = np.frombuffer(raw, dtype=np.uint8).reshape(len(hashes), 16)
-    return np.unpackbits(arr, axis=1, bitorder="little")
-
-
-def fingerprint_of(tokens) -> tuple[int, int, str, list[int]]:
-    toks = [] if tokens is None else list(tokens)
-    if toks:
-        ones = _bits_matrix([token_hash(t) for t in toks]).sum(axis=0, dtype=np.int64)
-        bits = (2 * ones >= len(toks)).astype(np.uint8)
+def fingerprint_of(low, high) -> tuple[int, int, str, list[int]]:
+    """The fingerprint of tokens given by their low and high hashes."""
+    hashes = np.array([low, high], np.int64).T
+    if len(hashes):
+        ones = np.unpackbits(np.ascontiguousarray(hashes).view(np.uint8), axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
+        bits = (2 * ones >= len(hashes)).astype(np.uint8)
     else:
         bits = np.ones(128, dtype=np.uint8)
     value = int.from_bytes(np.packbits(bits, bitorder="little").tobytes(), "little")
@@ -70,14 +49,15 @@ def fingerprint_of(tokens) -> tuple[int, int, str, list[int]]:
 
 
 @F.pandas_udf(FINGERPRINT_TYPE)
-def _fingerprint_udf(tokens: pd.Series) -> pd.DataFrame:
-    rows = [fingerprint_of(t) for t in tokens]
+def _fingerprint_udf(low: pd.Series, high: pd.Series) -> pd.DataFrame:
+    rows = [fingerprint_of(*pair) for pair in zip(low, high)]
     return pd.DataFrame(rows, columns=["hi", "lo", "bits", "bands"])
 
 
 def fingerprint(tokens: Column) -> Column:
-    """Struct (hi, lo, bits, bands) of an array<string> column."""
-    return _fingerprint_udf(tokens)
+    """Struct (hi, lo, bits, bands) of an array<string> column; null counts as no tokens."""
+    known = F.coalesce(tokens, F.array().cast("array<string>"))
+    return _fingerprint_udf(F.transform(known, lambda t: F.xxhash64(t)), F.transform(known, lambda t: F.xxhash64(F.concat(t, F.lit("\n")))))
 
 
 def word_tokens(text: Column) -> Column:

@@ -1,9 +1,9 @@
 """Exact area under the ROC curve without a global sort in one task.
 
-Scores are aggregated to (score, positives, negatives), range-partitioned
-by score, and the count of negatives below each score is a distributed
-prefix sum: a running sum inside each range partition plus the total of all
-lower partitions (one small row per partition).  Ties count one half.
+Scores are aggregated to (score, positives, negatives) and put into ranges
+with fixed bounds, and the count of negatives below each score is a distributed
+prefix sum: a running sum inside each range plus the total of all
+lower ranges (one small row per range).  Ties count one half.
 """
 
 from __future__ import annotations
@@ -17,13 +17,15 @@ def exact_auc(df: DataFrame, score: str, positive: str, partitions: int = 64) ->
     negative) + 0.5 P(equal); 0 when either class is empty."""
     per = df.groupBy(F.col(score).alias("s")).agg(
         F.count_if(F.col(positive)).alias("pos"), F.count_if(~F.col(positive)).alias("neg"))
-    ranged = per.repartitionByRange(partitions, "s").withColumn("pid", F.spark_partition_id())
+    # Fixed bounds: every branch of the plan puts a score into the same range.
+    cuts = sorted(set(per.approxQuantile("s", [i / partitions for i in range(1, partitions)], 0.001)))
+    ranged = per.withColumn("pid", F.size(F.filter(F.array(*map(F.lit, cuts)).cast("array<double>"), lambda c: c <= F.col("s"))))
     totals = ranged.groupBy("pid").agg(F.sum("neg").alias("pneg"))
     offsets = totals.withColumn(
         "off", F.coalesce(F.sum("pneg").over(Window.orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     w = Window.partitionBy("pid").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
     below = ranged.withColumn("nb", F.coalesce(F.sum("neg").over(w), F.lit(0))).join(
-        F.broadcast(offsets.select("pid", "off")), "pid")
+        F.broadcast(offsets.select("pid", "off")), "pid")  # at most one row per range
     num = F.sum(F.col("pos") * (F.col("nb") + F.col("off") + F.col("neg") * 0.5))
     agg = below.agg(num.alias("num"), F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     return agg.select(F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("num") / (F.col("P") * F.col("N")))

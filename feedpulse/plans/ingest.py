@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse import config
-from feedpulse.functions.dates import day_of_ms, to_date, ts_of_ms
+from feedpulse.functions.dates import day_of_ms, epoch_ms, to_date, ts_of_ms
 from feedpulse.operators.sinks import overwrite_partitions
 from feedpulse.sources.tables import Tables
 
@@ -141,8 +141,7 @@ def latest_sample_features(sample_features: DataFrame, start, end) -> DataFrame:
     s, e = to_date(start), to_date(end)
     rows = sample_features.where(
         F.col("did").isNotNull() & F.col("news_id").isNotNull() & F.col("session").isNotNull()
-        & F.col("time").isNotNull() & F.col("features").isNotNull()
-    ).withColumn("day", day_of_ms("time")).where((F.col("day") >= F.lit(s)) & (F.col("day") < F.lit(e)))
+        & F.col("features").isNotNull() & (F.col("time") >= epoch_ms(s)) & (F.col("time") < epoch_ms(e)))
     best = rows.groupBy("did", "news_id").agg(F.max(F.struct("time", "features", "session")).alias("b"))
     return best.select("did", "news_id", F.col("b.session").alias("session"), F.col("b.features").alias("features"),
                        ts_of_ms(F.col("b.time")).alias("event_time"))
@@ -154,7 +153,6 @@ def latest_sample_features_job(spark: SparkSession, root: str, days=None) -> Dat
 
 
 def _window_ms():
-    from feedpulse.functions.dates import epoch_ms
     s, e = config.default_days()
     return epoch_ms(s), epoch_ms(e)
 

@@ -48,7 +48,7 @@ BIAS_INDEX = len(DENSE_FEATURES) + 1
 
 
 def _days(days):
-    return config.default_days() if days is None else days
+    return config.default_days(config.SAMPLE_DAYS) if days is None else days
 
 
 def _uniform(seed: int, *cols: str) -> Column:
@@ -130,7 +130,7 @@ def label_distribution_job(spark: SparkSession, root: str, days=None) -> DataFra
 
 def _window_ms():
     from feedpulse.functions.dates import epoch_ms
-    s, e = config.default_days()
+    s, e = config.default_days(config.SAMPLE_DAYS)
     return {"lo": epoch_ms(s), "hi": epoch_ms(e)}
 
 
@@ -392,9 +392,9 @@ def ranker_regression_eval(rows: DataFrame, w: list[float]) -> DataFrame:
     scored = rows.select(F.col("label").cast("double").alias("y"), p.alias("p"))
     return scored.agg(
         F.count(F.lit(1)).alias("rows"), F.avg((F.col("y") - F.col("p")) ** 2).alias("mse"),
-        F.corr("y", "p").alias("r"),
+        F.covar_pop("y", "p").alias("both"), (F.var_pop("y") * F.var_pop("p")).alias("spread"),
     ).select("rows", F.coalesce("mse", F.lit(0.0)).alias("mse"),
-             F.coalesce(F.col("r") * F.col("r"), F.lit(0.0)).alias("r2"))
+             F.coalesce(F.try_divide(F.col("both") ** 2, F.col("spread")), F.lit(0.0)).alias("r2"))
 
 
 def ranker_regression_eval_job(spark: SparkSession, root: str, c: float = 1.0) -> DataFrame:
@@ -551,7 +551,7 @@ def feature_weights(spark: SparkSession, hashed: DataFrame, c: float = 1.0) -> D
     vocab = spark.createDataFrame([(int(t), float(w)) for t, w in zip(cv.vocabulary, lr.coefficients.toArray())],
                                   "idx int, weight double")
     names = feature_name_map(hashed)
-    return names.join(vocab, "idx").select("name", "idx", "weight")
+    return names.join(vocab, "idx").select("name", "idx", "weight").orderBy(F.desc("weight"), "name")
 
 
 def feature_weights_job(spark: SparkSession, root: str, days=None) -> DataFrame:

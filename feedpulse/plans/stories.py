@@ -131,8 +131,9 @@ def near_duplicate_clusters(fingerprinted: DataFrame, max_distance: int = 4) ->
 
 
 def hot_stories(articles: DataFrame, start, end, max_distance: int = 4) -> DataFrame:
-    arts = published_in(articles, start, end)
-    fp = fingerprint(word_tokens(strip_tags(F.col("json_text"))))
+    tokens = word_tokens(strip_tags(F.col("json_text")))
+    arts = published_in(articles, start, end).where(F.size(tokens) > 0)  # a text without words resembles nothing
+    fp = fingerprint(tokens)
     fingerprinted = arts.select("url_sign", _source().alias("src"), fp.alias("fp")).select(
         "url_sign", "src", "fp.hi", "fp.lo", "fp.bands")
     return near_duplicate_clusters(fingerprinted, max_distance)

@@ -52,6 +52,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "pinned_videos": _schema(
         ("position", I), ("news_id", S), ("pinned_at", T.TimestampType()),
     ),
+    "stop_words": _schema(("word", S)),
+    "keyword_rules": _schema(("term", S), ("shown", S)),
 }
 
 

@@ -29,7 +29,7 @@ from feedpulse.sources.tables import SCHEMAS, table_path
 
 # Event-time delay of the watermark: the filing slack of late rows plus the
 # length of the day they belong to.
-LATE_DELAY = f"{config.FILING_LATE_DAYS + 1} days"
+LATE_DELAY = f"{config.LIVE_LATE_DAYS + 1} days"
 
 
 def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int | None = None) -> DataFrame:

@@ -12,6 +12,8 @@ import math
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from feedpulse.operators.auc import exact_auc
 from feedpulse.plans import ranking
 
@@ -234,6 +236,21 @@ def test_exact_auc_matches_pairwise_definition(spark):
     assert math.isclose(got, want, rel_tol=1e-12)
 
 
+def test_exact_auc_on_many_distinct_scores(spark):
+    df = spark.range(0, 200_000, 1, 8).select((F.pmod(F.xxhash64("id"), F.lit(10**9)) / 1e9).alias("s"), (F.pmod(F.xxhash64("id", F.lit(1)), F.lit(3)) == 0).alias("pos"))
+    s, pos = (np.array(c) for c in zip(*df.collect()))
+    rank = np.empty(len(s))
+    rank[np.argsort(s)] = np.arange(1, len(s) + 1)
+    n = pos.sum()
+    want = (rank[pos].sum() - n * (n + 1) / 2) / (n * (len(s) - n))
+    assert [exact_auc(df, "s", "pos").first()["auc"] for _ in range(2)] == pytest.approx([want] * 2, rel=1e-9)
+
+
+def test_regression_measures_of_constant_labels(spark):
+    rows = spark.createDataFrame([(1, [1.0, 2.0]), (1, [2.0, 1.0])], "label int, x array<double>")
+    assert ranking.ranker_regression_eval(rows, [1.0, 0.5]).first()["r2"] == 0.0
+
+
 def test_metrics_and_cv_are_bounded_and_repeatable(built):
     _, _, sample = built
     rows = ranking.training_rows(sample).cache()
