@@ -33,6 +33,7 @@ FOREIGN_SCRIPT = -40.0
 MOST_LANGUAGES = 400
 UNKNOWN = "und"
 SLICE_BYTES = 1 << 20
+PATH_CELLS = 1 << 23     # word scores walked together, unless one text has more
 
 # First and last code point of the blocks of each script; letters elsewhere count as one more.
 SCRIPTS = [
@@ -157,25 +158,51 @@ def word_scores(w: Words, model: Model) -> np.ndarray:
     return np.where(allowed | ~allowed.any(axis=1, keepdims=True), scores, FOREIGN_SCRIPT + np.minimum(scores, 0))
 
 
-def best_path(scores: np.ndarray, switch: float = SWITCH) -> np.ndarray:
-    """The language of every word on the path of largest total score less the switches."""
-    best = int(scores.sum(axis=0).argmax())
-    gain = np.cumsum(scores - scores[:, best:best + 1], axis=0, dtype=np.float64)
-    low = np.minimum(np.minimum.accumulate(gain, axis=0), 0)
-    if (gain - low).max() <= switch:  # no stretch of another language is worth a switch
-        return np.full(len(scores), best)
-    total, back = scores[0].astype(np.float64), np.empty(scores.shape, np.int16)
-    own = np.arange(scores.shape[1])
-    for i in range(1, len(scores)):
-        top = int(total.argmax())
-        stay = total >= total[top] - switch
-        back[i] = np.where(stay, own, top)
-        total = np.where(stay, total, total[top] - switch) + scores[i]
-    path = np.empty(len(scores), np.int64)
-    path[-1] = total.argmax()
-    for i in range(len(scores) - 1, 0, -1):
-        path[i - 1] = back[i, path[i]]
-    return path
+def best_paths(texts: list[np.ndarray], switch: float = SWITCH) -> list[np.ndarray]:
+    """For the word scores of each text, the languages on the path of largest total score less the switches."""
+    out: list[np.ndarray] = []
+    open_texts = []
+    for i, scores in enumerate(texts):
+        best = int(scores.sum(axis=0).argmax()) if len(scores) else 0
+        out.append(np.full(len(scores), best))
+        gain = np.cumsum(scores - scores[:, best:best + 1], axis=0, dtype=np.float64)
+        low = np.minimum(np.minimum.accumulate(gain, axis=0), 0)
+        # With m switches at most m - 1 inner stretches and both ends can be in another language:
+        # if none of the inner ones gains a switch's worth, nor both ends together, one language is best.
+        if len(scores) and max((gain - low).max(), max(gain.max(), 0) + (gain[-1] - low[-1]).max()) > switch:
+            open_texts.append(i)
+    open_texts.sort(key=lambda i: -len(texts[i]))
+    while open_texts:
+        together = max(1, PATH_CELLS // texts[open_texts[0]].size)
+        for i, path in zip(open_texts, _walked([texts[i] for i in open_texts[:together]], switch)):
+            out[i] = path
+        open_texts = open_texts[together:]
+    return out
+
+
+def _walked(texts: list[np.ndarray], switch: float) -> list[np.ndarray]:
+    """Viterbi paths of several texts, longest first, one word of each at a time."""
+    sizes = np.array([len(t) for t in texts])
+    scores = np.zeros((sizes[0], len(texts), texts[0].shape[1]), np.float32)
+    for j, text in enumerate(texts):
+        scores[:len(text), j] = text
+    alive = np.searchsorted(-sizes, -np.arange(sizes[0]))  # texts that have a word at each place
+    back = np.zeros(scores.shape, np.int16)
+    total, rows, own = scores[0].astype(np.float64), np.arange(len(texts)), np.arange(scores.shape[2])
+    for at in range(1, sizes[0]):
+        now = total[:alive[at]]
+        top = now.argmax(axis=1)
+        changed = (now[rows[:len(now)], top] - switch)[:, None]
+        back[at, :len(now)] = np.where(now >= changed, own, top[:, None])
+        np.maximum(now, changed, out=now)
+        now += scores[at, :len(now)]
+    state, path = total.argmax(axis=1), np.empty(scores.shape[:2], np.int64)
+    for at in range(sizes[0] - 1, 0, -1):
+        n = alive[at]
+        path[at, :n] = state[:n]
+        state[:n] = back[at, rows[:n], state[:n]]
+    path[0] = state
+    return [path[:n, j] for j, n in enumerate(sizes)]
 
 
 def label(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
@@ -192,6 +219,7 @@ def label(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
                 rows = batch.slice(lo, hi - lo)
                 w = words_of(rows.column(rows.num_columns - 1))
                 scores = word_scores(w, m) if m.languages else np.zeros((len(w.starts), 1), np.float32)
+                paths = best_paths([scores[a:b] for a, b in zip(w.first[:-1], w.first[1:])])
                 langs, shares, spans = [], [], []
                 for i in range(rows.num_rows):
                     a, b = w.first[i], w.first[i + 1]
@@ -200,7 +228,7 @@ def label(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
                         shares.append(0.0)
                         spans.append([])
                         continue
-                    path = best_path(scores[a:b])
+                    path = paths[i]
                     letters = np.bincount(path, w.ends[a:b] - w.starts[a:b])
                     top = int(letters.argmax()) if scores[a:b].any() else m.common
                     langs.append(names[top])

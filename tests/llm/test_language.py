@@ -30,12 +30,14 @@ def test_odd_and_mixed_texts(spark, model):
     assert language.label(docs.limit(0), model).count() == 0
 
 
-def test_path_is_the_best_of_all_paths():
+def test_paths_are_the_best_of_all_paths(monkeypatch):
     rng = np.random.default_rng(1)
-    for _ in range(60):
-        s = rng.normal(size=(6, 3)) * rng.choice([1, 4])
-        value = lambda p: sum(s[i, l] for i, l in enumerate(p)) - 2.5 * sum(a != b for a, b in zip(p, p[1:]))
-        assert value(language.best_path(s, 2.5)) == pytest.approx(max(map(value, itertools.product(range(3), repeat=6))))
+    texts = [rng.normal(size=(rng.integers(0, 7), 3)) * rng.choice([1, 4]) for _ in range(80)]
+    for cells in (language.PATH_CELLS, 30):
+        monkeypatch.setattr(language, "PATH_CELLS", cells)
+        for s, found in zip(texts, language.best_paths(texts, 2.5)):
+            value = lambda p: sum(s[i, l] for i, l in enumerate(p)) - 2.5 * sum(a != b for a, b in zip(p, p[1:]))
+            assert value(found) == pytest.approx(max(map(value, itertools.product(range(3), repeat=len(s)))), abs=1e-5)
 
 
 def test_held_out_accuracy(spark, sf001):
