@@ -130,18 +130,19 @@ def _leaks(texts: pa.Array, known: Windows) -> list[tuple[int, int, int]]:
     step = known.edits[window] + 1
     for shift in (0, 1):  # each band is two steps wide, so every alignment lies in one band whole
         band = (diagonal // step + shift) // 2 * 2 - shift
-        order = np.lexsort((band, window, row))
-        r, w, b = row[order], window[order], band[order]
-        first = np.flatnonzero(np.r_[True, (r[1:] != r[:-1]) | (w[1:] != w[:-1]) | (b[1:] != b[:-1])])
-        enough = np.diff(np.r_[first, len(r)]) >= known.least[w[first]]
-        first = first[enough]
+        least, span = band.min(), band.max() - band.min() + 1
+        keys = np.sort((row * len(known.bytes) + window) * span + band - least)  # one number sorts much faster than three
+        first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+        counts, keys = np.diff(np.r_[first, len(keys)]), keys[first]
+        r, w, b = keys // span // len(known.bytes), keys // span % len(known.bytes), keys % span + least
+        first = np.flatnonzero(counts >= known.least[w])
         for unit in np.unique(w[first]):
             some = first[w[first] == unit]
             text, edits = known.bytes[unit], int(known.edits[unit])
-            span = 2 * (edits + 1) + 2 * edits + len(text)
+            reach = 2 * (edits + 1) + 2 * edits + len(text)
             begin = offsets[r[some]] + b[some] * (edits + 1) - edits
             for lo in range(0, len(some), 4096):
-                place = begin[lo:lo + 4096, None] + np.arange(span)
+                place = begin[lo:lo + 4096, None] + np.arange(reach)
                 own = r[some[lo:lo + 4096]]
                 inside = (place >= offsets[own][:, None]) & (place < offsets[own + 1][:, None])
                 regions = np.where(inside, data[np.clip(place, 0, len(data) - 1)], 0)
