@@ -37,6 +37,7 @@ MANTISSA_BITS = 10
 ROWS_PER_BAND = 5
 WORDS = 5                # words of a run
 PERCENT = 85             # least similarity of a link
+PERCENT_KEPT_ONCE = 80   # of documents of which one stays
 BLOCK = 1024             # classes compared at once in one task
 
 _BUCKET_BITS = BUCKETS.bit_length() - 1
@@ -217,7 +218,7 @@ def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"))
 
 
-def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = PERCENT_KEPT_ONCE) -> DataFrame:
     """``docs`` without the near duplicates of documents with smaller ids."""
-    gone = near_duplicates(docs, id_col, text_col).where("not kept").select(id_col).distinct()
+    gone = near_duplicates(docs, id_col, text_col, percent=percent).where("not kept").select(id_col).distinct()
     return docs.join(gone, id_col, "left_anti").select(docs.columns)
