@@ -17,6 +17,7 @@ from feedpulse.functions.dates import epoch_ms, epoch_s, to_date, to_datetime, t
 from feedpulse.functions.devices import has_device
 from feedpulse.operators.feed import clicked_items, flag_clicked, safe_ratio, view_items
 from feedpulse.operators.topk import top_k
+from feedpulse.operators.sinks import overwrite_partitions
 from feedpulse.sources.events import events_in_days, events_in_window
 from feedpulse.sources.tables import Tables
 
@@ -536,6 +537,15 @@ def video_cumulative(daily: DataFrame) -> DataFrame:
     )
 
 
+def add_video_days(daily: DataFrame, path: str) -> DataFrame:
+    """Add daily video rows to the store at ``path`` and return the totals.
+
+    The store keeps one partition a day, so a day loaded again replaces itself
+    and is never added twice, whatever the order of loading."""
+    overwrite_partitions(daily.select("day", "item", "shows", "clicks"), path, ["day"])
+    return video_cumulative(daily.sparkSession.read.parquet(path))
+
+
 def video_cumulative_job(spark: SparkSession, root: str, days=None) -> DataFrame:
     return video_cumulative(video_daily_job(spark, root, days))
 

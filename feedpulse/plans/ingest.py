@@ -1,9 +1,8 @@
 """Ingest of the raw event and feature logs into typed tables.
 
 Each input row is either accepted or set aside with a reason, in one pass:
-the tagged rows are written once, partitioned by day and status, so the
-quarantine is simply the rejected partitions and accepted plus rejected
-always equals the input.
+the tagged rows are written once, partitioned by day with their status, so
+accepted plus rejected always equals the input and a day's re-run replaces both.
 """
 
 from __future__ import annotations
@@ -54,15 +53,15 @@ def event_log_ingest_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_event_log(actions: DataFrame, out_path: str, days=None) -> dict[str, int]:
-    """Write the tagged log under ``out_path`` partitioned by (file_day,
-    status), replacing the file days present; return accepted / rejected
+    """Write the tagged log under ``out_path`` partitioned by file_day,
+    replacing the file days present; return accepted / rejected
     counts of what was written."""
     tagged = tag_events(actions)
     if days is not None:
         s, e = to_date(days[0]), to_date(days[1])
         tagged = tagged.where((F.col("file_day") >= F.lit(s)) & (F.col("file_day") < F.lit(e)))
     tagged = tagged.withColumn("status", F.when(F.col("reason").isNull(), "accepted").otherwise("rejected"))
-    overwrite_partitions(tagged, out_path, ["file_day", "status"])
+    overwrite_partitions(tagged, out_path, ["file_day"])
     written = tagged.sparkSession.read.parquet(out_path)
     if days is not None:
         written = written.where((F.col("file_day") >= F.lit(s)) & (F.col("file_day") < F.lit(e)))
@@ -77,20 +76,21 @@ def read_event_table(spark: SparkSession, path: str) -> DataFrame:
 
 # ---------------------------------------------------------------- feature log
 
-# A key/value pair of a flat JSON object: quoted key, then a quoted string or
-# a bare scalar (number, true, false, null) kept as written.
-_PAIR = r'"((?:[^"\\]|\\.)*)"\s*:\s*("(?:[^"\\]|\\.)*"|[^,}\s\]]+)'
+# The next number of a JSON text, after anything that is no number, strings included.
+_NUMBER = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 
 
 def feature_map(features: str | Column = "features") -> Column:
-    """map<string,string> of a flat JSON object: keys keep their case,
-    numbers keep their text, strings are unquoted, JSON null is null."""
+    """map<string,string> of a JSON object: keys keep their case, numbers and
+    nested values their text, strings are unquoted, JSON null is null.  Of a
+    repeated key the last value counts."""
     f = F.col(features) if isinstance(features, str) else features
-    keys = F.regexp_extract_all(f, F.lit(_PAIR), 1)
-    raw = F.regexp_extract_all(f, F.lit(_PAIR), 2)
-    vals = F.transform(raw, lambda v: F.when(v == "null", F.lit(None)).when(
-        v.startswith('"'), F.regexp_replace(F.substring(v, 2, 1 << 30), r'"$', "")).otherwise(v))
-    return F.map_from_arrays(keys, vals)
+    parsed = F.from_json(f, "map<string,string>")
+    exact = F.from_json(F.regexp_replace(f, _NUMBER, '$1"$2"'), "map<string,string>")  # parsing alone turns 1.50 into 1.5
+    values = F.zip_with(F.map_values(parsed), F.map_values(exact), lambda v, e: F.when(v.rlike(r"^[{\[]"), v).otherwise(e))
+    keys, values = F.reverse(F.map_keys(parsed)), F.reverse(values)
+    once = F.array_distinct(keys)
+    return F.map_from_arrays(once, F.transform(once, lambda k: F.get(values, F.array_position(keys, k).cast("int") - 1)))
 
 
 def is_json_object(features: str | Column = "features") -> Column:

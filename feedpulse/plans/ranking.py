@@ -527,7 +527,7 @@ def ctr_sample_hashed_v2_job(spark: SparkSession, root: str, days=None) -> DataF
 def feature_name_map(hashed: DataFrame) -> DataFrame:
     """Distinct (idx, name) pairs of a hashed sample, by index."""
     return hashed.select(F.explode("names").alias("name")).distinct().withColumn("idx", hash_index(F.col("name"))).select(
-        "idx", "name")
+        "idx", "name").orderBy("idx", "name")
 
 
 def feature_name_map_job(spark: SparkSession, root: str, days=None) -> DataFrame:

@@ -7,12 +7,12 @@ soon as the body has two sources.  Grouping by a digest of the body finds
 them with partial aggregation, however many copies one body has.
 
 Near duplicates (fingerprints at most 4 bits apart, different sources) are
-found without comparing all pairs.  Articles with the same fingerprint and
-source behave identically, so the graph is built on distinct (fingerprint,
-source) nodes; candidate node pairs share one of 5 interleaved bands (any
-two fingerprints at most 4 bits apart agree on a whole band), and are then
-checked exactly.  Clusters are the connected components of the checked
-edges.
+found without comparing all pairs.  The graph is built on distinct
+fingerprints, so a story that many sources carry word for word is one node;
+candidates share one of 5 interleaved bands (any two fingerprints at most 4
+bits apart agree on a whole band), and are then checked exactly.  Clusters are
+the connected components of the checked edges, and fingerprints that two
+sources share.
 """
 
 from __future__ import annotations
@@ -116,18 +116,20 @@ def near_duplicate_clusters(fingerprinted: DataFrame, max_distance: int = 4) ->
     """fingerprinted (url_sign, src, hi, lo, bands) -> cluster rows of the
     articles linked to another source's article at most ``max_distance``
     bits away."""
-    node_id = F.xxhash64("hi", "lo", "src")
-    arts = fingerprinted.withColumn("node", node_id).cache()
-    nodes = arts.select("node", "src", "hi", "lo", "bands").dropDuplicates(["node"])
-    keyed = nodes.select("node", "src", "hi", "lo", F.posexplode("bands").alias("band", "key"))
+    nodes = fingerprinted.groupBy("hi", "lo").agg(
+        F.first("bands").alias("bands"), F.min("src").alias("one"), (F.min("src") != F.max("src")).alias("shared"))
+    nodes = nodes.withColumn("node", F.struct("hi", "lo"))
+    keyed = nodes.select("node", "one", "shared", F.posexplode("bands").alias("band", "key"))
     a, b = keyed.alias("a"), keyed.alias("b")
+    # A fingerprint of several sources always has one that differs from the other side's.
+    other_source = F.col("a.shared") | F.col("b.shared") | (F.col("a.one") != F.col("b.one"))
     cand = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.key") == F.col("b.key"))
-                  & (F.col("a.node") < F.col("b.node")) & (F.col("a.src") != F.col("b.src")))
-    edges = cand.where(hamming(F.col("a.hi"), F.col("a.lo"), F.col("b.hi"), F.col("b.lo")) <= max_distance) \
+                  & (F.col("a.node") < F.col("b.node")) & other_source)
+    edges = cand.where(hamming(F.col("a.node.hi"), F.col("a.node.lo"), F.col("b.node.hi"), F.col("b.node.lo")) <= max_distance) \
         .select(F.col("a.node").alias("src"), F.col("b.node").alias("dst")).distinct()
-    comp = connected_components(edges)
-    members = arts.join(comp.withColumnRenamed("component", "cluster_key"), "node").select("url_sign", "src", "cluster_key")
-    return _cluster_rows(members)
+    linked = nodes.join(connected_components(edges), "node", "left").where("shared or component is not null")
+    members = fingerprinted.join(linked.select("hi", "lo", F.coalesce("component", "node").alias("cluster_key")), ["hi", "lo"])
+    return _cluster_rows(members.select("url_sign", "src", "cluster_key"))
 
 
 def hot_stories(articles: DataFrame, start, end, max_distance: int = 4) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from feedpulse import config
 from feedpulse.functions.dates import epoch_ms, to_datetime
 from feedpulse.operators.decay import ENGAGEMENT_WEIGHTS, weight_of
+from feedpulse.operators.sinks import read_if_there
 from feedpulse.session import checkpoint_dir
 from feedpulse.sources.tables import SCHEMAS, table_path
 
@@ -72,10 +73,7 @@ def run_to_end(agg: DataFrame, run_dir: str, name: str):
 
 def _final_and_open(spark: SparkSession, run_dir: str, sink_schema: str) -> DataFrame:
     """Rows of the finalised days (sink) and of the open days (state)."""
-    try:
-        final = spark.read.parquet(f"{run_dir}/final")
-    except Exception:  # nothing final yet
-        final = spark.createDataFrame([], sink_schema)
+    final = read_if_there(spark, f"{run_dir}/final", sink_schema)
     state = spark.read.format("statestore").load(f"{run_dir}/checkpoint").select("key.*", "value.*")
     if "window" in state.columns:  # the state keeps the window key under its own name
         state = state.withColumnRenamed("window", "w")
