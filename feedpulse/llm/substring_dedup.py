@@ -6,9 +6,10 @@ words also stand somewhere else, in the same text or another, is removed.
 Windows are routed by content: each belongs to the smallest hashed run of six
 words in it (its anchor), so equal windows always meet, and neighbouring
 windows with one anchor travel together as a segment.  Anchors that occur once
-drop out early.  Equal segments are counted before their words are fetched,
-once for each different segment.  A shard of segments becomes an FM-index, and
-backward search gives the stretches of every segment that occur more than once.
+drop out early, unless their segment repeats a window in itself.  Equal
+segments are counted before their words are fetched, once for each different
+segment.  A shard of segments becomes an FM-index, and backward search gives
+the stretches of every segment that occur more than once.
 
 Words are runs of characters other than blank, tab and 0x0A-0x0D, as they
 stand.  Null and empty texts have no words.  Repeated rows count as two texts.
@@ -46,10 +47,10 @@ def _sliding_min(values: np.ndarray, size: int) -> np.ndarray:
 
 
 def segments(words: np.ndarray, first: np.ndarray, window: int, anchor: int) -> tuple[np.ndarray, ...]:
-    """(text, first word, number of words, anchor, digest) of all segments of some texts."""
+    """(text, first word, number of words, anchor, digest, repeats a window in itself) of all segments of some texts."""
     grams = gram_hashes(words, anchor)
     if len(words) < window:
-        return tuple(np.empty(0, np.int64) for _ in range(5))
+        return *(np.empty(0, np.int64) for _ in range(5)), np.empty(0, bool)
     least = _sliding_min(mix(grams), window - anchor + 1)
     whole = gram_hashes(words, window)
     text = np.repeat(np.arange(len(first) - 1), np.diff(first))
@@ -64,16 +65,30 @@ def segments(words: np.ndarray, first: np.ndarray, window: int, anchor: int) ->
     if len(out):
         stop = np.minimum(stop, np.r_[out, len(least)][np.searchsorted(out, start)])
     digest = mix(whole[start] + mix(whole[stop - 1] + (stop - start).astype(np.uint64)))
-    return text[start], start - first[text[start]], stop - start + window - 1, least[start].view(np.int64), digest.view(np.int64)
+    return (text[start], start - first[text[start]], stop - start + window - 1, least[start].view(np.int64), digest.view(np.int64),
+            _holds_twice(whole, start, stop))
+
+
+def _holds_twice(values: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """Whether each range of ``values`` holds an equal value twice."""
+    sizes = stop - start
+    owner = np.repeat(np.arange(len(start)), sizes)
+    own = values[np.arange(len(owner)) + np.repeat(start - (np.cumsum(sizes) - sizes), sizes)] + mix(owner.astype(np.uint64))
+    ordered = np.sort(own)
+    twice = np.zeros(len(start), bool)
+    twice[owner[np.isin(own, ordered[1:][ordered[1:] == ordered[:-1]])]] = True
+    return twice
 
 
 def _segment_rows(batches: Iterator[pa.RecordBatch], window: int, anchor: int) -> Iterator[pa.RecordBatch]:
+    """All segments; a negative size marks one that repeats a window in itself."""
     for batch in batches:
         keys = np.asarray(batch.column(0))
         for lo, hi in slices(batch.column(1)):
             raw, offsets = utf8(batch.column(1).slice(lo, hi - lo))
             starts, ends, first = word_spans(raw, offsets)
-            text, at, size, own, digest = segments(word_hashes(raw, starts, ends), first, window, anchor)
+            text, at, size, own, digest, twice = segments(word_hashes(raw, starts, ends), first, window, anchor)
+            size = np.where(twice, -size, size)  # the sign costs no room in the shuffle
             yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(digest), pa.array(keys[lo:hi][text]), pa.array(at.astype(np.int32)), pa.array(size.astype(np.int32))],
                                              ["anchor", "digest", "key", "at", "size"])
 
@@ -158,7 +173,8 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     checkpoint_dir(docs.sparkSession)
     texts = docs.select(_row_key(id_col, text_col).alias("key"), F.col(text_col).cast("string").alias("text"))
     cut = texts.mapInArrow(lambda batches: _segment_rows(batches, window, anchor), "anchor long, digest long, key long, at int, size int")
-    met = cut.withColumn("n", F.count("*").over(Window.partitionBy("anchor"))).where("n > 1").drop("n").checkpoint()
+    met = cut.withColumn("n", F.count("*").over(Window.partitionBy("anchor"))).where("n > 1 or size < 0")
+    met = met.drop("n").withColumn("size", F.abs("size")).checkpoint()
     different = met.groupBy("anchor", "digest").agg(F.count("*").alias("times"), F.min(F.struct("key", "at", "size")).alias("one"))
     wanted = different.groupBy(F.col("one.key").alias("key")).agg(F.collect_list(F.struct("one.at", "one.size", "anchor", "digest", "times")).alias("wanted"))
     words = texts.join(wanted, "key").select("text", "wanted").mapInArrow(_fetched, "anchor long, digest long, times long, words string")

@@ -42,6 +42,12 @@ def test_equals_brute_force(spark):
     assert substring_dedup.remove_repeated(df.limit(0)).count() == 0
 
 
+def test_a_text_that_repeats_only_itself(spark):
+    for text in ("b " * 35, "b " * 36, "b " * 68, "x y z " * 13, "own words first " + "b c " * 20 + "and last"):
+        got = substring_dedup.remove_repeated(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+        assert (got.n_words, got.n_removed, got.kept_text) == _brute([text], 35)[0]
+
+
 def test_repeated_rows_and_null_ids(spark):
     text = " ".join(map(str, range(40)))
     rows = [(1, text), (1, text), (None, "a b"), (None, None)]
