@@ -1,12 +1,10 @@
 """Removing runs of lines that an earlier document, or the same one, already has.
 
 Lines are compared by hash; blank lines do not count.  Every two lines in a
-row give a fingerprint, and of each window of ``WINDOW`` fingerprints the
-smallest is kept (winnowing), so any repeated run of at least
-``WINDOW`` + 1 lines shares a kept fingerprint with its first occurrence.
-From there the match extends both ways over all equal lines, and what repeats
-at least two lines in a row is deleted from the later place.  The first
-occurrence always stays.  Documents are ordered by id.
+row give a fingerprint, and so does every single line of ``LONG_LINE`` words or
+more.  What a fingerprint covers is deleted from all places but its first, so
+all runs of two or more equal lines go, and long lines also between different
+neighbours.  The first occurrence always stays.  Documents are ordered by id.
 
 Each later place is compared with the first one only, never with all others,
 so a passage that a third of all documents share costs one row for each.
@@ -22,7 +20,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.session import checkpoint_dir
 
-WINDOW = 2
+LONG_LINE = 50           # words from which a line is a run by itself
 
 
 def _row_key(id_col: str, text_col: str) -> Column:
@@ -31,51 +29,48 @@ def _row_key(id_col: str, text_col: str) -> Column:
 
 
 def line_hashes(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(key, place, line, pair): of the lines that aren't blank, their numbers and hashes, and the pairs' hashes."""
+    """(key, place, line, long): of the lines that aren't blank, their numbers and hashes, and whether they are long."""
+    words = rf"^\s*+(?:\S++\s++){{{LONG_LINE - 1}}}\S"
     lines = F.transform(F.split(text_col, "\n"), lambda line, i: F.struct(i.alias("place"), F.trim(line).alias("line")))
-    lines = F.transform(F.filter(lines, lambda line: line["line"] != ""), lambda line: F.struct(line["place"].alias("place"), F.xxhash64(line["line"]).alias("line")))
-    once = docs.where(F.col(text_col).isNotNull()).select(_row_key(id_col, text_col).alias("key"), lines.alias("lines")).where(F.size("lines") > 1)
-    hashed = once.groupBy("key").agg(F.first("lines").alias("lines"))
-    pairs = F.zip_with(F.slice(F.col("lines")["line"], F.lit(1), F.size("lines") - 1), F.slice(F.col("lines")["line"], F.lit(2), F.size("lines") - 1), lambda a, b: F.xxhash64(a, b))
-    return hashed.select("key", F.col("lines")["place"].alias("place"), F.col("lines")["line"].alias("line"),
-                         F.transform(pairs, lambda h, i: F.struct(h.alias("hash"), i.alias("at"))).alias("pair"))
+    lines = F.transform(F.filter(lines, lambda line: line["line"] != ""), lambda line: F.struct(
+        line["place"].alias("place"), F.xxhash64(line["line"]).alias("line"), line["line"].rlike(words).alias("long")))
+    once = docs.where(F.col(text_col).isNotNull()).select(_row_key(id_col, text_col).alias("key"), lines.alias("lines"))
+    once = once.where((F.size("lines") > 1) | F.exists("lines", lambda line: line["long"])).groupBy("key").agg(F.first("lines").alias("lines"))
+    return once.select("key", *(F.col("lines")[c].alias(c) for c in ("place", "line", "long")))
 
 
-def fingerprints(hashed: DataFrame, window: int = WINDOW) -> DataFrame:
-    """(hash, key, at): the smallest pair of every window."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size("pair") - window + 1, F.lit(1)))
-    least = F.array_distinct(F.transform(starts, lambda i: F.array_min(F.slice("pair", i, F.lit(window)))))
-    return hashed.select("key", F.explode(least).alias("kept")).select("kept.hash", "key", "kept.at")
+def fingerprints(hashed: DataFrame) -> DataFrame:
+    """(key, hash, first, last): every two lines in a row and every long line, with the line numbers they cover."""
+    def mark(value: Column, first: Column, last: Column) -> Column:
+        return F.struct(value.alias("hash"), F.get("place", first).alias("first"), F.get("place", last).alias("last"))
 
+    pairs = F.transform(F.slice("line", 2, F.size("line")), lambda line, i: mark(F.xxhash64(F.get("line", i), line), i, i + 1))
+    single = F.filter(F.transform("line", lambda line, i: F.when(F.get("long", i), mark(F.xxhash64(line), i, i))), lambda m: m.isNotNull())
+    return hashed.select("key", F.explode(F.concat(pairs, single)).alias("mark")).select("key", "mark.*")
 
-def repeated_runs(hashed: DataFrame, window: int = WINDOW) -> DataFrame:
-    """(key, runs): the first and last line number of every later repeated run."""
-    marks = fingerprints(hashed, window)
-    first = marks.groupBy("hash").agg(F.min(F.struct("key", "at")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    later = marks.join(first, "hash").where(F.struct("key", "at") != F.col("first"))
-    shifts = later.select("key", F.col("first.key").alias("from"), (F.col("at") - F.col("first.at")).alias("shift")).distinct()
-    theirs = hashed.select(F.col("key").alias("from"), F.col("line").alias("their_line"))
-    both = shifts.join(hashed.select("key", "place", "line"), "key").join(theirs, "from")
 
-    def same(i: Column) -> Column:
-        return F.coalesce((i >= 0) & (i >= F.col("shift")) & (F.get("line", i) == F.get("their_line", F.greatest(i - F.col("shift"), F.lit(0)))), F.lit(False))
+def repeated_runs(hashed: DataFrame) -> DataFrame:
+    """(key, runs): the first and last line number of every later repeated run."""
+    marks = fingerprints(hashed)
+    origin = marks.groupBy("hash").agg(F.min(F.struct("key", "first")).alias("origin"), F.count("*").alias("n")).where("n > 1").drop("n")
+    later = marks.join(origin, "hash").where(F.struct("key", "first") != F.col("origin"))
+    covered = later.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("covered"))
 
-    def repeats(i: Column) -> Column:
-        return same(i) & (same(i - 1) | same(i + 1))
+    def apart(i: Column) -> Column:
+        """Whether a run ends before number ``i``."""
+        return F.coalesce(F.get("covered", i - 1)["last"] < F.get("covered", i)["first"], F.lit(True))
 
-    numbers = F.sequence(F.lit(0), F.size("line") - 1)
-    begins = F.filter(numbers, lambda i: repeats(i) & ~(same(i - 1)))
-    ends = F.filter(numbers, lambda i: repeats(i) & ~(same(i + 1)))
-    runs = F.zip_with(begins, ends, lambda a, b: F.struct(F.get("place", a).alias("first"), F.get("place", b).alias("last")))
-    return both.select("key", runs.alias("runs")).groupBy("key").agg(F.array_distinct(F.flatten(F.collect_list("runs"))).alias("runs"))
+    begins = F.filter("covered", lambda _, i: apart(i))
+    ends = F.filter("covered", lambda _, i: apart(i + 1))
+    return covered.select("key", F.zip_with(begins, ends, lambda a, b: F.struct(a["first"].alias("first"), b["last"].alias("last"))).alias("runs"))
 
 
-def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW,
+def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                         removed_col: str = "n_removed") -> DataFrame:
     """``docs`` with the repeated runs deleted from ``text_col`` and the number of deleted lines in ``removed_col``."""
     checkpoint_dir(docs.sparkSession)
     hashed = line_hashes(docs, id_col, text_col).checkpoint()
-    runs = repeated_runs(hashed, window).withColumnRenamed("key", "_key").withColumnRenamed("runs", "_runs")
+    runs = repeated_runs(hashed).withColumnRenamed("key", "_key").withColumnRenamed("runs", "_runs")
     keyed = docs.drop(removed_col).withColumn("_own", _row_key(id_col, text_col))
     joined = keyed.join(runs, keyed["_own"] == runs["_key"], "left")
     left = F.filter(F.split(text_col, "\n"), lambda line, i: ~F.exists("_runs", lambda r: i.between(r["first"], r["last"])))

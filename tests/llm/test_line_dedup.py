@@ -20,6 +20,15 @@ def test_later_runs_go_and_first_ones_stay(spark):
     assert _run(spark, texts).limit(0).count() == 0 and _run(spark, [(1, None)]).count() == 1
 
 
+def test_long_lines_and_runs_of_two_go_between_any_neighbours(spark):
+    long, short = " ".join(f"w{i}" for i in range(50)), " ".join(f"w{i}" for i in range(49))
+    texts = [(1, f"a\n{long}\nb\n{short}"), (2, f"c\n  {long}\nd"), (3, long), (4, f"{short}\ne"), (5, f"f\n{long}\n{long}\n\ng")]
+    texts += [(10 + i, f"own {i}\nleft {i}\nx {i // 2}\ny {i // 2}\nright {i}\nend {i}") for i in range(40)]
+    got = {r.doc_id: (r.text, r.n_removed) for r in _run(spark, texts).collect()}
+    assert [got[i] for i in range(1, 6)] == [(texts[0][1], 0), ("c\nd", 1), ("", 1), (texts[3][1], 0), ("f\n\ng", 2)]
+    assert all(got[10 + i] == ((f"own {i}\nleft {i}\nright {i}\nend {i}", 2) if i % 2 else (texts[5 + i][1], 0)) for i in range(40))
+
+
 def test_guarantee_on_random_texts(spark):
     rng = random.Random(4)
     texts = [(i, "\n".join(f"line {rng.randrange(40)}" if rng.random() < 0.3 else f"own {i} {j}" for j in range(rng.randint(1, 30)))) for i in range(60)]
