@@ -136,9 +136,12 @@ def _band_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _linked(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """A spanning forest of the pairs whose full sets are similar enough."""
-    sizes = np.array([len(s) for s in sets], np.int64)
-    if len(sets) < 2 or not sizes.all():
+    filled = [i for i, s in enumerate(sets) if len(s)]  # an id can have an empty text besides its own
+    if len(filled) < len(sets):
+        return [(filled[i], filled[j]) for i, j in _linked([sets[i] for i in filled], percent)]
+    if len(sets) < 2:
         return []
+    sizes = np.array([len(s) for s in sets], np.int64)
     sketch = registers(sets)
     terms = np.unique(np.concatenate(sets), return_inverse=True)[1]
     bounds = np.r_[0, np.cumsum(sizes)]

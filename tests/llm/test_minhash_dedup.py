@@ -58,6 +58,15 @@ def test_repeated_rows_null_ids_and_empty_table(spark):
     assert m.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_a_repeated_id_without_text_hides_no_links(spark):
+    words = [f"w{i}" for i in range(100)]
+    texts = [" ".join(words[:99 - i]) for i in range(3)]
+    for empty in (None, " "):
+        docs = spark.createDataFrame([*enumerate(texts, start=1), (2, empty)], "doc_id long, text string")
+        got = sorted((r.doc_id, r.n_shingles, r.component_id) for r in m.near_duplicates(docs).collect())
+        assert got == [(1, 95, 1), (2, 0, 2), (2, 94, 1), (3, 93, 1)]
+
+
 def test_estimate_follows_the_similarity():
     rng = np.random.default_rng(5)
     pool = np.unique(rng.integers(0, 2**63, 9000, dtype=np.uint64) * np.uint64(2))
