@@ -22,8 +22,13 @@ LEAST_SHARE = 0.5        # of a text's letters that its main language must have
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with letters, mainly in one language; a missing ``lang`` is filled in."""
-    labelled = language.label(docs, language.train(docs)).where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_SHARE))
+    """Documents with letters, mainly in one language; a missing ``lang`` is filled in.
+
+    Where no text has a ``lang``, no language can be learned and all documents with letters stay as they are."""
+    model = language.train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    labelled = language.label(docs, model).where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_SHARE))
     return labelled.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
