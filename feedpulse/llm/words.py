@@ -13,6 +13,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SLICE_BYTES = 4 << 20     # text handled at once, so that scratch arrays stay small
 _CHUNK = 1 << 18          # positions with a power of the hash base
@@ -43,7 +44,7 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 def slices(column: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Row ranges of a string column that hold at most ``most`` bytes, or one longer row."""
-    sizes = np.cumsum(np.asarray(pa.compute.binary_length(column).fill_null(0), np.int64))
+    sizes = np.cumsum(np.asarray(pc.binary_length(column).fill_null(0), np.int64))
     start, done = 0, 0
     while start < len(sizes):
         end = max(start + 1, int(np.searchsorted(sizes, done + most, "right")))
