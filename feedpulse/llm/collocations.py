@@ -66,11 +66,11 @@ def _phrases(batch: pa.RecordBatch) -> Iterator[tuple]:
         yield keys, [piece[:len(k)] == piece[len(words) - len(k):] for k in keys], text, starts, ends, doc, lo
 
 
-def _slot(keys: np.ndarray, slots: int = SLOTS) -> np.ndarray:
+def _slot(keys: np.ndarray, slots: int) -> np.ndarray:
     return (keys >> np.uint64(_SIZE_BITS)) & np.uint64(slots - 1)
 
 
-def _scan(batches: Iterator[pa.RecordBatch], step: int, reached: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+def _scan(batches: Iterator[pa.RecordBatch], step: int, reached: list[np.ndarray], most: int) -> Iterator[pa.RecordBatch]:
     """(phrase, since, times) of all phrases that are counted in this step."""
     held, size = [], 0
     for batch in batches:
@@ -79,15 +79,15 @@ def _scan(batches: Iterator[pa.RecordBatch], step: int, reached: list[np.ndarray
                 languages, times = np.unique(np.asarray(batch.column(0)).view(np.uint64)[lo + doc], return_counts=True)
                 held += [(languages & ~np.uint64(3), np.zeros(len(languages), np.uint8), times), _counted(keys[0], np.zeros(len(keys[0]), np.uint8))]
             for n in range(1, LONGEST):
-                met = reached[n - 1][_slot(keys[n - 1])]
+                met = reached[n - 1][_slot(keys[n - 1], len(reached[n - 1]))]
                 since = np.maximum(met[:-1], met[1:])
                 now = inside[n] & (since < step) & (since >= max(0, step - SHARDS))
                 held.append(_counted(keys[n][now], since[now] + np.uint8(1)))
             size += sum(len(k) for k, *_ in held[-LONGEST:])
-            if size > 2 * SENT:
+            if size > 2 * most:
                 held = [_merged(held)]
                 size = len(held[0][0])
-                if size > SENT:
+                if size > most:
                     yield _batch(held.pop())
                     size = 0
     if held:
@@ -135,7 +135,7 @@ def counted(texts: DataFrame, folder: str, least: int = LEAST) -> DataFrame:
     for step in range(LONGEST * SHARDS):
         shared = spark.sparkContext.broadcast(reached)
         shard = texts.where(F.pmod(F.xxhash64("text"), F.lit(SHARDS)) == step % SHARDS)
-        new = shard.mapInArrow(lambda batches, step=step, shared=shared: _scan(batches, step, shared.value), "phrase long, since byte, times long")
+        new = shard.mapInArrow(lambda batches, step=step, shared=shared: _scan(batches, step, shared.value, SENT), "phrase long, since byte, times long")
         rows = new if state is None else state.unionByName(new)
         summed = rows.groupBy("phrase", "since").agg(F.sum("times").alias("times"))
         open_ = F.col("since") + SHARDS > step + 1
