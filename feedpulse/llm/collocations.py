@@ -20,11 +20,13 @@ then to the smaller phrase.  An empty table gives no phrases.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -121,6 +123,15 @@ def _bitmap(phrases: DataFrame, slots: int) -> np.ndarray:
     return out
 
 
+def _shared(spark: SparkSession, *tables: np.ndarray) -> Broadcast:
+    """Tables for all tasks; sparse ones take little room.  Destroy them when the step's rows are stored."""
+    return spark.sparkContext.broadcast([zlib.compress(t.tobytes(), 1) for t in tables])
+
+
+def _tables(shared: Broadcast) -> list[np.ndarray]:
+    return [np.frombuffer(zlib.decompress(t), np.uint8) for t in shared.value]
+
+
 def _size() -> Column:
     return F.col("phrase").bitwiseAND(F.lit(3))
 
@@ -133,13 +144,14 @@ def counted(texts: DataFrame, folder: str, least: int = LEAST) -> DataFrame:
     reached = [np.full(SLOTS, NEVER, np.uint8) for _ in range(LONGEST - 1)]
     state = None
     for step in range(LONGEST * SHARDS):
-        shared = spark.sparkContext.broadcast(reached)
+        shared = _shared(spark, *reached)
         shard = texts.where(F.pmod(F.xxhash64("text"), F.lit(SHARDS)) == step % SHARDS)
-        new = shard.mapInArrow(lambda batches, step=step, shared=shared: _scan(batches, step, shared.value, SENT), "phrase long, since byte, times long")
+        new = shard.mapInArrow(lambda batches, step=step, shared=shared: _scan(batches, step, _tables(shared), SENT), "phrase long, since byte, times long")
         rows = new if state is None else state.unionByName(new)
         summed = rows.groupBy("phrase", "since").agg(F.sum("times").alias("times"))
         open_ = F.col("since") + SHARDS > step + 1
         summed.where(open_ | (F.col("times") >= least) | (_size() == 0)).write.parquet(f"{folder}/{step}")
+        shared.destroy()
         state = spark.read.parquet(f"{folder}/{step}")
         for n in range(1, LONGEST):
             if n - 1 <= step < n * SHARDS:
@@ -172,10 +184,11 @@ def named(texts: DataFrame, phrases: DataFrame) -> DataFrame:
     """``phrases`` with language, words and cuts.  A share of the texts has most of them; the others are looked up everywhere."""
     spark, found = texts.sparkSession, []
     for some in (texts.where(F.pmod(F.xxhash64("text"), F.lit(8)) == 0), texts):
-        shared = spark.sparkContext.broadcast(_bitmap(phrases, WANTED_SLOTS))
-        rows = some.mapInArrow(lambda batches, shared=shared: _named(batches, shared.value), "phrase long, language long, words string, cuts array<struct<left:long,right:long>>")
+        shared = _shared(spark, _bitmap(phrases, WANTED_SLOTS))
+        rows = some.mapInArrow(lambda batches, shared=shared: _named(batches, *_tables(shared)), "phrase long, language long, words string, cuts array<struct<left:long,right:long>>")
         one = rows.groupBy("phrase").agg(F.min(F.struct("language", "words", "cuts")).alias("one"))
         found.append(phrases.join(one, "phrase").select(*phrases.columns, "one.*").checkpoint())
+        shared.destroy()
         phrases = phrases.join(found[-1].select("phrase"), "phrase", "left_anti")
     return found[0].unionByName(found[1])
 
