@@ -37,12 +37,12 @@ from feedpulse.session import checkpoint_dir
 
 WINDOW = 100
 GRAM = 24
-MANY = 16                  # different segments of an anchor that a shard takes
+MANY = 32                  # different segments of an anchor that a shard takes
 SHARD_BYTES = 1_500_000
 _PLACE_BITS = np.uint64(23)  # of a window's place among SLICE_BYTES
 
-# What is known of a range of windows.  A segment is removed unless it is the first of its kind.
-SEGMENT, FIRST, SINGLE, FIRST_SINGLE, GONE = range(5)
+# What is known of a range of windows.  It is removed unless it is the first of its kind.
+SEGMENT, FIRST, FIRST_SINGLE, GONE = range(4)
 _FIELDS = [("anchor", np.int64), ("digest", np.int64), ("id", np.int64), ("key", np.int64), ("at", np.int32), ("size", np.uint8), ("state", np.uint8)]
 # Within its task a segment is the only one of its anchor, the first of several, one of the others, or a copy of one.
 _ALONE, _SHARED, _OTHER, _COPY = range(4)
@@ -154,7 +154,7 @@ def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _fetched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of wanted segments, or the hashes of their windows where ``many`` is set."""
+    """The bytes of wanted segments; where ``many`` is set, the segment without a digest and the digest of each of its windows."""
     for batch in batches:
         for lo, hi in slices(batch.column(0)):
             raw, offsets = utf8(batch.column(0).slice(lo, hi - lo))
@@ -164,10 +164,11 @@ def _fetched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             start, size = offsets[row] + np.asarray(each.field("at")), np.asarray(each.field("size")).astype(np.int64)
             many = each.field("many").to_numpy(zero_copy_only=False)
             few = np.flatnonzero(~many)
-            fields = ["anchor", "digest", "id", "key", "at"]
+            fields = ["anchor", "digest", "id", "key", "at", "size"]
+            names = [*fields, "data"]
             if len(few):
                 data = [raw[a:a + n + WINDOW - 1].tobytes() for a, n in zip(start[few], size[few])]
-                yield pa.RecordBatch.from_arrays([*(each.field(f).take(pa.array(few)) for f in fields), pa.array(data, pa.binary())], [*fields, "data"])
+                yield pa.RecordBatch.from_arrays([*(each.field(f).take(pa.array(few)) for f in fields), pa.array(data, pa.binary())], names)
             hot = np.flatnonzero(many)
             if len(hot):
                 n = size[hot]
@@ -176,10 +177,11 @@ def _fetched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 inner = np.arange(spans.sum()) - np.repeat(np.cumsum(spans) - spans, spans)
                 whole, = _hashes(raw[np.repeat(start[hot], spans) + inner], WINDOW)
                 digest = whole[np.repeat(np.cumsum(spans) - spans, n) + step].view(np.int64)
-                take = pa.array(own)
+                own, blank = pa.array(np.r_[hot, own]), pa.nulls(len(hot) + len(own), pa.binary())
+                at = np.asarray(each.field("at").take(own)) + np.r_[np.zeros(len(hot), int), step]
                 yield pa.RecordBatch.from_arrays([
-                    each.field("anchor").take(take), pa.array(digest), each.field("id").take(take), each.field("key").take(take),
-                    pa.array((np.asarray(each.field("at"))[own] + step).astype(np.int32)), pa.nulls(len(own), pa.binary())], [*fields, "data"])
+                    pa.nulls(len(own), pa.int64()), pa.concat_arrays([pa.nulls(len(hot), pa.int64()), pa.array(digest)]), each.field("id").take(own), each.field("key").take(own),
+                    pa.array(at.astype(np.int32)), pa.array(np.r_[n, np.ones(len(step), int)].astype(np.int32)), blank], names)
 
 
 def _searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,7 +213,7 @@ def _marked(table: pa.Table) -> pa.RecordBatch:
     for turn in range(int(more.max()) - 1):
         index = RunIndex(join([data[i] for i in np.flatnonzero((rank == turn) & (more > turn + 1))])[0])
         later = np.flatnonzero(rank > turn)
-        seen[:-1] |= index.lengths(text, starts[later], sizes[later]) >= WINDOW
+        seen[:-1] |= index.lengths(text, starts[later], sizes[later], WINDOW) >= WINDOW
     change = np.flatnonzero(np.diff(np.r_[False, seen].astype(np.int8)))
     first, stop = change[::2], change[1::2]
     own = np.searchsorted(starts, first, "right") - 1
@@ -265,14 +267,13 @@ def remove_earlier(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     several = first.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
     wanted = (first.join(several, "anchor").withColumn("many", F.col("n") > MANY).groupBy(F.col("key").alias("own"))
               .agg(F.collect_list(F.struct("anchor", "digest", "id", "key", "at", "size", "many")).alias("wanted")))
-    pieces = texts.join(wanted, F.col("key") == F.col("own")).select("text", "wanted").mapInArrow(_fetched, "anchor long, digest long, id long, key long, at int, data binary")
+    pieces = texts.join(wanted, F.col("key") == F.col("own")).select("text", "wanted").mapInArrow(_fetched, "anchor long, digest long, id long, key long, at int, size int, data binary")
     pieces.write.parquet(f"{folder}/pieces")
     pieces = spark.read.parquet(f"{folder}/pieces")
 
     marked = by_key(pieces.where("data is not null"), "anchor").mapInArrow(_searched, "key long, at int, size int")
-    single = pieces.where("data is null").withColumn("size", F.lit(1))
-    first_single = single.groupBy("digest").agg(F.min(F.struct("id", "key", "at", "size")).alias("one")).select("one.*")
-    known = [(segments, SEGMENT), (first, FIRST), (single, SINGLE), (first_single, FIRST_SINGLE), (marked, GONE), (met.where(F.col("state") == _COPY), GONE)]
+    first_single = pieces.where("data is null and digest is not null").groupBy("digest").agg(F.min(F.struct("id", "key", "at", "size")).alias("one")).select("one.*")
+    known = [(segments, SEGMENT), (first, FIRST), (pieces.where("digest is null"), GONE), (first_single, FIRST_SINGLE), (marked, GONE), (met.where(F.col("state") == _COPY), GONE)]
     ranges = None
     for rows, what in known:
         rows = rows.select("key", "at", "size", F.lit(what).alias("known"))

@@ -35,7 +35,7 @@ class RunIndex:
         for width in (1, 2, 4):
             packed = packed << np.uint64(8 * width) | _ahead(packed, width)
         self.packed, self.ranks = packed, {}
-        order = np.argsort(packed, kind="stable")
+        order = np.argsort(packed)
         key, width = packed, _UNIT
         while True:
             sorted_key = key[order]
@@ -45,7 +45,7 @@ class RunIndex:
             if width == 128:
                 break
             key = rank * (len(text) + 1) + _ahead(rank + 1, width)
-            order = np.argsort(key, kind="stable")
+            order = np.argsort(key)
             width *= 2
         last = text[order - 1]
         self.start = np.flatnonzero(np.r_[True, last[1:] != last[:-1]])
@@ -76,59 +76,35 @@ class RunIndex:
             step(self.packed[a] >> shift == self.packed[b] >> shift, width)
         return out
 
-    def matches(self, text: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """For every byte of the strings at ``starts`` of ``text``, where in the index its longest match begins."""
-        runs, places = len(self.start), np.full(len(text), len(self.text) - 1)
-        order = np.argsort(-sizes, kind="stable")
-        starts, sizes = starts[order], sizes[order]
-        row, at = np.zeros(len(starts), np.int64), np.full(len(starts), self.at_start[0])
-        for back in range(1, int(sizes.max(initial=0)) + 1):
-            live = int(np.searchsorted(-sizes, -back, "right"))
-            r, p = row[:live], at[:live]
-            i = starts[:live] + sizes[:live] - back
-            byte = text[i].astype(np.int64)
-            run = np.searchsorted(self.start, r, "right") - 1
+    def lengths(self, text: np.ndarray, starts: np.ndarray, sizes: np.ndarray, least: int = 0) -> np.ndarray:
+        """The matching statistics: for every byte of the strings at ``starts`` of ``text``, the length of the longest match that begins there.
+
+        A string is left as soon as no match of ``least`` bytes can begin in what remains of it; 0 stands there."""
+        runs, out = len(self.start), np.zeros(len(text), np.int64)
+        starts, sizes = starts[sizes > 0], sizes[sizes > 0]
+        row, at, length = np.zeros(len(starts), np.int64), np.full(len(starts), self.at_start[0]), np.zeros(len(starts), np.int64)
+        left = sizes.copy()
+        while len(left):
+            left = left - 1
+            byte = text[starts + left].astype(np.int64)
+            run = np.searchsorted(self.start, row, "right") - 1
             off = np.flatnonzero(self.byte[run] != byte)
             if len(off):
                 after = np.searchsorted(self.sorted_runs, byte[off] * runs + run[off])
-                later = self.sorted_runs[np.minimum(after, runs - 1)]
-                earlier = self.sorted_runs[np.maximum(after - 1, 0)]
-                has_later = (after < runs) & (later // runs == byte[off])
-                has_earlier = (after > 0) & (earlier // runs == byte[off])
+                later, earlier = self.sorted_runs[np.minimum(after, runs - 1)], self.sorted_runs[np.maximum(after - 1, 0)]
+                has_later, has_earlier = later // runs == byte[off], earlier // runs == byte[off]
                 later, earlier = later % runs, earlier % runs
-                up = has_earlier & ~has_later
-                both = np.flatnonzero(has_earlier & has_later)
-                up[both] = self._common(p[off[both]], self.at_end[earlier[both]]) >= self._common(p[off[both]], self.at_start[later[both]])
-                found = has_later | has_earlier
-                run[off[found]] = np.where(up, earlier, later)[found]
-                r[off] = np.where(up, self.end[earlier], self.start[later])
-                p[off] = np.where(up, self.at_end[earlier], self.at_start[later])
-                none = off[~found]
-            else:
-                none = off
-            r[:] = self.follow[run] + r - self.start[run]
-            p -= 1
-            r[none], p[none] = 0, len(self.text) - 1    # a byte that the index lacks ends every match
-            places[i] = p
-        return places
-
-    def lengths(self, text: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """The matching statistics: for every byte of the strings, the length of the longest match that begins there."""
-        places, out = self.matches(text, starts, sizes), np.zeros(len(text), np.int64)
-        order = np.argsort(-sizes, kind="stable")
-        starts, sizes = starts[order], sizes[order]
-        length = np.zeros(len(starts), np.int64)
-        for i in range(int(sizes.max(initial=0))):
-            live = int(np.searchsorted(-sizes, -i, "left"))
-            own = starts[:live] + i
-            length[:live] = np.maximum(length[:live] - 1, 0)
-            more = np.arange(live)
-            while len(more):
-                n = length[more]
-                more = more[n + i < sizes[more]]
-                n = length[more]
-                here, there = text[own[more] + n], self.text[np.minimum(places[own[more]] + n, len(self.text) - 1)]
-                more = more[(here == there) & (here > 0)]
-                length[more] += 1
-            out[own] = length[:live]
+                down = np.where(has_later, self._common(at[off], self.at_start[later]), -1)
+                up = np.where(has_earlier, self._common(at[off], self.at_end[earlier]), -1)
+                first = up >= down
+                run[off] = np.where(first, earlier, later)
+                row[off] = np.where(first, self.end[earlier], self.start[later])
+                at[off] = np.where(first, self.at_end[earlier], self.at_start[later])
+                length[off] = np.minimum(length[off], np.maximum(up, down))   # -1 where the index lacks the byte
+            row = self.follow[run] + row - self.start[run]
+            at, length = at - 1, length + 1
+            out[starts + left] = length
+            stay = (left > 0) & (length >= least - left)
+            if not stay.all():
+                starts, left, row, at, length = (x[stay] for x in (starts, left, row, at, length))
         return out
