@@ -45,7 +45,8 @@ _PLACE_BITS = np.uint64(23)  # of a window's place among SLICE_BYTES
 SEGMENT, FIRST, FIRST_SINGLE, GONE = range(4)
 _FIELDS = [("anchor", np.int64), ("digest", np.int64), ("id", np.int64), ("key", np.int64), ("at", np.int32), ("size", np.uint8), ("state", np.uint8)]
 # Within its task a segment is the only one of its anchor, the first of several, one of the others, or a copy of one.
-_ALONE, _SHARED, _OTHER, _COPY = range(4)
+# A settled one is known to be the first of its kind in all tasks.
+_ALONE, _SHARED, _OTHER, _COPY, _SETTLED = range(5)
 
 
 def _pair(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -142,14 +143,20 @@ def _unpacked(data: pa.ChunkedArray) -> list[np.ndarray]:
 
 
 def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The segments whose anchor has more than one, and copies."""
+    """Copies, and the segments whose anchor has different ones."""
     for table, _ in whole_groups(batches, "bucket"):
-        rows = _unpacked(table["data"])
-        anchor, state = rows[0], rows[-1]
+        anchor, digest, ids, keys, at, _, state = rows = _unpacked(table["data"])
         own = np.flatnonzero(state < _OTHER)
-        _, group = np.unique(anchor[own], return_inverse=True)
-        times = np.bincount(group, 1 + (state[own] == _SHARED))
-        keep = np.sort(np.r_[own[times[group] > 1], np.flatnonzero(state >= _OTHER)])
+        own = own[np.lexsort((at[own], keys[own], ids[own], digest[own], anchor[own]))]
+        new = np.r_[True, np.diff(anchor[own]) != 0][:len(own)]
+        group = np.cumsum(new) - 1
+        new |= np.r_[True, np.diff(digest[own]) != 0][:len(own)]
+        again = ~new & np.r_[False, (np.diff(keys[own]) == 0) & (np.diff(at[own]) == 0)][:len(own)]   # a repeated row
+        elsewhere = np.bincount(group, state[own] == _SHARED)[group] > 0
+        several = np.bincount(group, new)[group] > 1
+        state[own] = np.where(new, np.where(elsewhere, state[own], _SETTLED), _COPY)
+        keep = np.ones(len(state), bool)
+        keep[own] = np.where(new, elsewhere | several, ~again)
         yield pa.RecordBatch.from_arrays([pa.array(x[keep].astype(np.int32) if x.dtype.itemsize == 1 else x[keep]) for x in rows], [name for name, _ in _FIELDS])
 
 
@@ -263,7 +270,7 @@ def remove_earlier(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     met = spark.read.parquet(f"{folder}/met")
 
     segments = met.where(F.col("state") != _COPY)
-    first = segments.groupBy("anchor", "digest").agg(F.min(F.struct("id", "key", "at", "size")).alias("one")).select("anchor", "digest", "one.*")
+    first = segments.groupBy("anchor", "digest").agg(F.min(F.struct("id", "key", "at", "size", "state")).alias("one")).select("anchor", "digest", "one.*")
     several = first.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
     wanted = (first.join(several, "anchor").withColumn("many", F.col("n") > MANY).groupBy(F.col("key").alias("own"))
               .agg(F.collect_list(F.struct("anchor", "digest", "id", "key", "at", "size", "many")).alias("wanted")))
@@ -273,7 +280,8 @@ def remove_earlier(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     marked = by_key(pieces.where("data is not null"), "anchor").mapInArrow(_searched, "key long, at int, size int")
     first_single = pieces.where("data is null and digest is not null").groupBy("digest").agg(F.min(F.struct("id", "key", "at", "size")).alias("one")).select("one.*")
-    known = [(segments, SEGMENT), (first, FIRST), (pieces.where("digest is null"), GONE), (first_single, FIRST_SINGLE), (marked, GONE), (met.where(F.col("state") == _COPY), GONE)]
+    open_ = F.col("state") != _SETTLED
+    known = [(segments.where(open_), SEGMENT), (first.where(open_), FIRST), (pieces.where("digest is null"), GONE), (first_single, FIRST_SINGLE), (marked, GONE), (met.where(F.col("state") == _COPY), GONE)]
     ranges = None
     for rows, what in known:
         rows = rows.select("key", "at", "size", F.lit(what).alias("known"))
