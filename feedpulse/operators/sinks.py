@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet") -> None:
@@ -23,7 +24,7 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str], fm
      .partitionBy(*partition_cols).format(fmt).save(path))
 
 
-def read_if_there(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_if_there(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """The Parquet rows at ``path``; none where nothing has been written yet."""
     try:
         return spark.read.schema(schema).parquet(path)
