@@ -1,8 +1,4 @@
-"""Feature hashing: sha1 of a feature name, modulo the feature space, + 1.
-
-The 160-bit digest is folded 32 bits at a time modulo the space size, so
-the whole computation stays in 64-bit integers (a single conversion of the
-digest would overflow)."""
+"""Feature hashing: names to the indices of a fixed space."""
 
 from __future__ import annotations
 
@@ -13,9 +9,5 @@ FEATURE_SPACE = 1_000_000
 
 
 def hash_index(name: Column, space: int = FEATURE_SPACE) -> Column:
-    hexd = F.sha1(name)
-    chunks = F.transform(F.sequence(F.lit(0), F.lit(4)),
-                         lambda i: F.conv(F.substring(hexd, i * 8 + 1, 8), 16, 10).cast("bigint"))
-    folded = F.aggregate(chunks, F.lit(0).cast("bigint"),
-                         lambda acc, c: F.pmod(acc * F.lit(4294967296) + c, F.lit(space)))
-    return (folded + 1).cast("int")
+    """An index from 1 to ``space`` for a name, the same everywhere."""
+    return (F.pmod(F.xxhash64(name), F.lit(space)) + 1).cast("int")

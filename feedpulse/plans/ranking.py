@@ -2,11 +2,10 @@
 
 Samples join each device-item's latest logged feature set to the strongest
 action the device took on the item (click 1, like or comment 3, none -1).
-The dense sample holds 13 numeric features; the hashed samples hold one-hot
-feature names hashed into a 10^6 space.  Models are fitted on the cluster:
-the dense logistic models (L2 and L1, with a regularised bias feature) by
+The dense sample holds 13 numeric features.  Models are fitted on the cluster:
+the logistic models (L2 and L1, with a regularised bias feature) by
 distributed second-order steps that fit every cross-validation fold in the
-same pass, the linear SVM and the hashed model with MLlib.
+same pass, the linear SVM with MLlib.
 Nothing is copied to one machine.
 
 The ranker's objective regularises its bias like any other weight:
@@ -19,14 +18,12 @@ import math
 
 import numpy as np
 
-from pyspark.ml.classification import LinearSVC, LogisticRegression
+from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse import config
-from feedpulse.functions.hashing import hash_index
 from feedpulse.operators.auc import exact_auc
 from feedpulse.operators.newton import fit_linear_models
 from feedpulse.plans.ingest import latest_sample_features
@@ -51,7 +48,7 @@ def _days(days):
     return config.default_days(config.SAMPLE_DAYS) if days is None else days
 
 
-def _uniform(seed: int, *cols: str) -> Column:
+def uniform(seed: int, *cols: str) -> Column:
     """A deterministic draw in [0, 1) from the row key and a seed."""
     return F.pmod(F.xxhash64(F.lit(seed), *cols), F.lit(1_000_000_007)) / F.lit(1_000_000_007.0)
 
@@ -87,17 +84,21 @@ def _feature_value(m: Column, name: str) -> Column:
     return F.round(v, 5)
 
 
+def dense_values(m: Column) -> Column:
+    """The dense features of a parsed feature map, in model order."""
+    return F.array(*[_feature_value(m, n) for n in DENSE_FEATURES])
+
+
 def dense_sample(sample_features: DataFrame, actions: DataFrame, start, end, pos_rate: float = 1.0,
                  neg_rate: float = 1.0, seed: int = 7) -> DataFrame:
     """One row per (did, news_id): label and the non-zero dense features as
     1-based LIBSVM indices and values.  Rates below 1 keep rows by a
     deterministic per-key draw, positives and negatives separately."""
     rows = labelled_features(sample_features, actions, start, end)
-    vals = F.array(*[_feature_value(F.col("m"), n) for n in DENSE_FEATURES])
-    rows = rows.select("did", "news_id", "label", vals.alias("x"))
+    rows = rows.select("did", "news_id", "label", dense_values(F.col("m")).alias("x"))
     if pos_rate < 1.0 or neg_rate < 1.0:
         rate = F.when(F.col("label") > 0, F.lit(pos_rate)).otherwise(F.lit(neg_rate))
-        rows = rows.where(_uniform(seed, "did", "news_id") < rate)
+        rows = rows.where(uniform(seed, "did", "news_id") < rate)
     idx = F.filter(F.transform("x", lambda v, i: F.when(v != 0, i + 1)), lambda i: i.isNotNull())
     return rows.select("did", "news_id", "label", idx.cast("array<int>").alias("indices"),
                        F.filter("x", lambda v: v != 0).alias("values"))
@@ -420,141 +421,3 @@ def ranker_multiclass(spark: SparkSession, sample: DataFrame, c: float = 1.0) ->
 
 def ranker_multiclass_job(spark: SparkSession, root: str, c: float = 1.0) -> DataFrame:
     return ranker_multiclass(spark, ctr_sample_dense_job(spark, root), c)
-
-
-# ---------------------------------------------------------------- hashed one-hot samples
-
-FEATURE_SEP = "_"
-_PUNCT = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
-
-
-def _gap(name: str, value: Column, seps: list[float]) -> Column:
-    """name_<i> for the first boundary with value <= boundary, else name_MAX;
-    a missing value falls in the first bucket."""
-    expr = None
-    for i, s in enumerate(seps):
-        cond = value.isNull() | (value <= s) if i == 0 else value <= s
-        expr = F.when(cond, F.lit(f"{name}{FEATURE_SEP}{i}")) if expr is None else expr.when(cond, F.lit(f"{name}{FEATURE_SEP}{i}"))
-    return expr.otherwise(F.lit(f"{name}{FEATURE_SEP}MAX"))
-
-
-def _scaled(name: str, value: Column, factor: float, cap: float | None = None) -> Column:
-    v = F.coalesce(value, F.lit(0.0))
-    if cap is not None:
-        v = F.least(v, F.lit(cap))
-    return F.concat(F.lit(name + FEATURE_SEP), (v * factor).cast("int").cast("string"))
-
-
-def _flag(name: str, value: Column) -> Column:
-    return F.concat(F.lit(name + FEATURE_SEP), F.when(F.coalesce(value, F.lit(0.0)) != 0, "1").otherwise("0"))
-
-
-def _num(m: Column, key: str) -> Column:
-    return F.try_element_at(m, F.lit(key)).try_cast("double")
-
-
-def _title_names(title: Column) -> Column:
-    words = F.filter(F.split(F.trim(F.translate(F.lower(title), _PUNCT, "")), r"\s+"), lambda w: w != "")
-    count = _gap("TITLE_COUNT", F.size(words).cast("double"), [5, 10, 15])
-    return F.concat(F.array(count), F.transform(words, lambda w: F.concat(F.lit("WORD" + FEATURE_SEP), w)))
-
-
-def hashed_names_v1(m: Column, title: Column, channel: Column, source: Column) -> Column:
-    """Feature names of the first version: picture-count buckets, video
-    flag, source, channel, title length bucket and words, comment-count
-    buckets and the three ratios scaled by 1000."""
-    fixed = F.array(
-        _gap("PICTURE_COUNT", _num(m, "PICTURE_COUNT"), [0, 1, 3]),
-        _flag("VIDEO_COUNT", _num(m, "VIDEO_COUNT")),
-        F.concat(F.lit("SOURCE" + FEATURE_SEP), F.regexp_replace(source, " ", "-"), F.lit(FEATURE_SEP + "1")),
-        F.concat(F.lit("CHANNEL_ID" + FEATURE_SEP), channel.cast("string"), F.lit(FEATURE_SEP + "1")),
-        _gap("HISTORY_COMMENT_COUNT", F.coalesce(_num(m, "HISTORY_COMMENT_COUNT"), F.lit(0.0)), [1, 5, 10, 20, 50, 100]),
-        *[_scaled(k, _num(m, k), 1000, 1.0) for k in sorted(RATIO_FEATURES, key=DENSE_FEATURES.index)],
-    )
-    return F.array_distinct(F.filter(F.concat(fixed, _title_names(title)), lambda x: x.isNotNull()))
-
-
-def hashed_names_v2(m: Column) -> Column:
-    """Second version: no article fields; count buckets of displays, reads,
-    likes and comments, picture count as is, video flag, scaled ratios."""
-    gaps = [("HISTORY_DISPLAY_COUNT", [100, 1000, 5000, 10000, 50000, 100000]),
-            ("HISTORY_READ_COUNT", [100, 1000, 5000, 10000]),
-            ("HISTORY_LIKE_COUNT", [10, 50, 100, 500, 1000]),
-            ("HISTORY_COMMENT_COUNT", [5, 10, 20, 50, 100])]
-    fixed = F.array(
-        _scaled("PICTURE_COUNT", _num(m, "PICTURE_COUNT"), 1),
-        _flag("VIDEO_COUNT", _num(m, "VIDEO_COUNT")),
-        *[_gap(k, F.coalesce(_num(m, k), F.lit(0.0)), seps) for k, seps in gaps],
-        *[_scaled(k, _num(m, k), 1000, 1.0) for k in sorted(RATIO_FEATURES, key=DENSE_FEATURES.index)],
-    )
-    return F.array_distinct(fixed)
-
-
-def _with_indices(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("indices", F.array_sort(F.array_distinct(F.transform("names", lambda n: hash_index(n)))))
-
-
-def hashed_sample_v1(sample_features, actions, articles, start, end, min_positives: int = 5) -> DataFrame:
-    """Hashed rows of items with an article, for devices with at least
-    ``min_positives`` positive rows."""
-    rows = labelled_features(sample_features, actions, start, end)
-    arts = articles.select(F.col("url_sign").alias("news_id"), "title", "channel_id", "source_name")
-    rows = rows.join(arts, "news_id")
-    active = rows.groupBy("did").agg(F.count_if(F.col("label") > 0).alias("p")).where(F.col("p") >= min_positives)
-    rows = rows.join(active.select("did"), "did", "left_semi")
-    named = rows.select("did", "news_id", "label",
-                        hashed_names_v1(F.col("m"), F.col("title"), F.col("channel_id"), F.col("source_name")).alias("names"))
-    return _with_indices(named)
-
-
-def hashed_sample_v2(sample_features, actions, start, end) -> DataFrame:
-    rows = labelled_features(sample_features, actions, start, end)
-    return _with_indices(rows.select("did", "news_id", "label", hashed_names_v2(F.col("m")).alias("names")))
-
-
-def ctr_sample_hashed_v1_job(spark: SparkSession, root: str, days=None) -> DataFrame:
-    t = Tables(spark, root)
-    s, e = _days(days)
-    return hashed_sample_v1(t.sample_features, t.actions, t.articles, s, e).select("did", "news_id", "label", "indices")
-
-
-def ctr_sample_hashed_v2_job(spark: SparkSession, root: str, days=None) -> DataFrame:
-    t = Tables(spark, root)
-    s, e = _days(days)
-    return hashed_sample_v2(t.sample_features, t.actions, s, e).select("did", "news_id", "label", "indices")
-
-
-def feature_name_map(hashed: DataFrame) -> DataFrame:
-    """Distinct (idx, name) pairs of a hashed sample, by index."""
-    return hashed.select(F.explode("names").alias("name")).distinct().withColumn("idx", hash_index(F.col("name"))).select(
-        "idx", "name").orderBy("idx", "name")
-
-
-def feature_name_map_job(spark: SparkSession, root: str, days=None) -> DataFrame:
-    t = Tables(spark, root)
-    s, e = _days(days)
-    return feature_name_map(hashed_sample_v1(t.sample_features, t.actions, t.articles, s, e))
-
-
-def feature_weights(spark: SparkSession, hashed: DataFrame, c: float = 1.0) -> DataFrame:
-    """L2 logistic model on hashed one-hot rows (label > 0 positive) and the
-    learned weight of every feature name, highest first.  Hashed indices are
-    the model's terms, so names sharing an index share its weight."""
-    rows = hashed.select("label", F.transform("indices", lambda i: i.cast("string")).alias("terms"), "names")
-    n = rows.count()
-    if n == 0:
-        return spark.createDataFrame([], "name string, idx int, weight double")
-    cv = CountVectorizer(inputCol="terms", outputCol="features", binary=True, minDF=1.0, vocabSize=1 << 21).fit(rows)
-    data = cv.transform(rows).withColumn("target", (F.col("label") > 0).cast("double"))
-    lr = LogisticRegression(featuresCol="features", labelCol="target", regParam=1.0 / (c * n), fitIntercept=True,
-                            standardization=False, maxIter=500, tol=1e-9).fit(data)
-    vocab = spark.createDataFrame([(int(t), float(w)) for t, w in zip(cv.vocabulary, lr.coefficients.toArray())],
-                                  "idx int, weight double")
-    names = feature_name_map(hashed)
-    return names.join(vocab, "idx").select("name", "idx", "weight").orderBy(F.desc("weight"), "name")
-
-
-def feature_weights_job(spark: SparkSession, root: str, days=None) -> DataFrame:
-    t = Tables(spark, root)
-    s, e = _days(days)
-    return feature_weights(spark, hashed_sample_v1(t.sample_features, t.actions, t.articles, s, e))

@@ -391,20 +391,22 @@ from rep r join camps c on c.first_day <= r.day
 """).format(**_lit_window())
 
 
+def new_installs(actions: DataFrame, known: DataFrame, start, end) -> DataFrame:
+    """The first install in [start, end) of each device that ``known`` lacks, as rows of the install fact."""
+    cand = _first(install_events(actions, start, end), ["did"]).select(
+        F.col("did").alias("device_id"), *CAMPAIGN, platform("did").alias("device_type"),
+        yyyymmdd(day_of_ms("time")).alias("datenum"), F.floor(F.col("time") / 1000).cast("bigint").alias("install_time"))
+    return cand.join(known.select("device_id"), "device_id", "left_anti")
+
+
 def install_fact_load(actions: DataFrame, installs: DataFrame, start, end) -> DataFrame:
     """The install fact after loading the install days [start, end) in
     order: existing rows unchanged (device type lower-cased) plus, for each
     device not yet present, its first install in the range."""
-    cand = _first(install_events(actions, start, end).withColumn("_d", F.col("day")), ["did"])
-    cand = cand.select(
-        F.col("did").alias("device_id"), *CAMPAIGN, platform("did").alias("device_type"),
-        yyyymmdd(day_of_ms("time")).alias("datenum"), F.floor(F.col("time") / 1000).cast("bigint").alias("install_time"),
-    )
     existing = installs.select(
         "device_id", *CAMPAIGN, F.lower(F.col("device_type")).alias("device_type"), "datenum", "install_time"
     )
-    new = cand.join(installs.select("device_id"), "device_id", "left_anti")
-    return existing.unionByName(new)
+    return existing.unionByName(new_installs(actions, installs, start, end))
 
 
 def install_fact_load_job(spark: SparkSession, root: str, days=None) -> DataFrame:
@@ -431,15 +433,6 @@ select * from cand where device_id not in (select device_id from installs)
 """).format(camp=_campaign_cols(), ilo=_lit_window()["lo"], **_lit_window())
 
 
-def install_report_by_device(fact: DataFrame, start, end) -> DataFrame:
-    """Install report of the loaded fact with the device type as one more
-    key: per report day, device type and campaign, plus an all-'all' row."""
-    keys = ["device_type", *CAMPAIGN]
-    base = _explode_all(_fact(fact), keys)
-    return _report_with_keys(base, keys, to_date(start), to_date(end)).select(
-        "day", *keys, "daily", "month_to_date", "total")
-
-
 # ---------------------------------------------------------------- retention from the fact
 
 
