@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from feedpulse import config
 from feedpulse.functions.dates import day_of_ms, epoch_ms, to_date, ts_of_ms
 from feedpulse.operators.sinks import overwrite_partitions
+from feedpulse.operators.versions import publish, published
 from feedpulse.sources.tables import Tables
 
 EVENT_COLUMNS = ["event_id", "did", "event_time", "event_day", "file_day", "news_id", "news", "prefer",
@@ -85,12 +86,15 @@ def feature_map(features: str | Column = "features") -> Column:
     nested values their text, strings are unquoted, JSON null is null.  Of a
     repeated key the last value counts."""
     f = F.col(features) if isinstance(features, str) else features
-    parsed = F.from_json(f, "map<string,string>")
     exact = F.from_json(F.regexp_replace(f, _NUMBER, '$1"$2"'), "map<string,string>")  # parsing alone turns 1.50 into 1.5
+    # Most objects are flat and name each key once: one parse is enough for them.
+    flat = ~f.rlike(r"(?s)[{\[].*[{\[]") & (F.size(F.array_distinct(F.map_keys(exact))) == F.size(exact))
+    parsed = F.from_json(f, "map<string,string>")
     values = F.zip_with(F.map_values(parsed), F.map_values(exact), lambda v, e: F.when(v.rlike(r"^[{\[]"), v).otherwise(e))
     keys, values = F.reverse(F.map_keys(parsed)), F.reverse(values)
     once = F.array_distinct(keys)
-    return F.map_from_arrays(once, F.transform(once, lambda k: F.get(values, F.array_position(keys, k).cast("int") - 1)))
+    last = F.map_from_arrays(once, F.transform(once, lambda k: F.get(values, F.array_position(keys, k).cast("int") - 1)))
+    return F.when(flat, exact).otherwise(last)
 
 
 def is_json_object(features: str | Column = "features") -> Column:
@@ -122,14 +126,16 @@ def feature_log_ingest_job(spark: SparkSession, root: str) -> DataFrame:
     return feature_log_ingest(Tables(spark, root).sample_features)
 
 
-def ingest_feature_log(sample_features: DataFrame, out_path: str) -> dict[str, int]:
-    """Write the tagged feature log partitioned by (event_day, status)."""
-    tagged = tag_features(sample_features).withColumn(
-        "status", F.when(F.col("reason").isNull(), "accepted").otherwise("rejected"))
-    overwrite_partitions(tagged, out_path, ["event_day", "status"])
-    written = tagged.sparkSession.read.parquet(out_path)
-    counts = {r["status"]: r["n"] for r in written.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return {"accepted": counts.get("accepted", 0), "rejected": counts.get("rejected", 0)}
+def ingest_feature_log(sample_features: DataFrame, store: str, batch: str) -> dict[str, int]:
+    """Load one delivery of the feature log, accepted and rejected rows alike.
+
+    ``batch`` names the delivery, a file or an hour for instance.  Loading it again
+    replaces its rows and no others, whatever days they fall on."""
+    tagged = tag_features(sample_features).withColumns({"accepted": F.col("reason").isNull(), "batch": F.lit(batch)})
+    publish(tagged, store, ["batch"], tagged.sparkSession.createDataFrame([(batch,)], "batch string"))
+    stored = published(tagged.sparkSession, store, tagged.schema, ["batch"]).where(F.col("batch") == batch)
+    counts = stored.agg(F.count_if("accepted"), F.count_if(~F.col("accepted"))).first()
+    return {"accepted": counts[0], "rejected": counts[1]}
 
 
 # ---------------------------------------------------------------- latest features
