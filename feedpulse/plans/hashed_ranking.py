@@ -10,7 +10,10 @@ hashed into a fixed space, which keeps models of any vocabulary the same size.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +22,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from feedpulse import config
 from feedpulse.functions.dates import day_of_seconds, to_date
-from feedpulse.functions.hashing import FEATURE_SPACE, hash_index
+from feedpulse.functions.hashing import hash_index
 from feedpulse.operators.versions import new_store, publish
 from feedpulse.plans.ranking import DENSE_FEATURES, RATIO_FEATURES, labelled_features, uniform
 from feedpulse.sources.tables import Tables
@@ -95,27 +98,38 @@ def feature_name_map_job(spark: SparkSession, root: str, days=None, store: str |
     return names
 
 
+def _renumbered(batches: Iterator[pa.RecordBatch], used: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """(label, indices) with each index as its place among the sorted ``used`` ones."""
+    for batch in batches:
+        indices = batch.column(1)
+        places = pa.array(np.searchsorted(used, np.asarray(indices.flatten())).astype(np.int32))
+        sizes = np.r_[0, np.cumsum(np.asarray(indices.value_lengths()))].astype(np.int32)
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(sizes), places)], ["label", "indices"])
+
+
 def feature_weights(hashed: DataFrame, folder: str, c: float = 1.0) -> DataFrame:
     """(name, idx, weight) of an L2 logistic click model over the hashed features, highest weight first.
 
-    The sample is written below ``folder`` once; every pass of the fit reads it.
-    Names that share an index share its weight.  Raises if the fit doesn't settle."""
+    The sample is computed once and written below ``folder``; every pass of the
+    fit reads it there.  The model has one weight for each index in use, at most
+    the size of the hash space.  Names that share an index share its weight.
+    Raises if the fit doesn't settle."""
     spark = hashed.sparkSession
-    ones = F.transform("indices", lambda i: F.lit(1.0))
-    # The columns of a sparse vector, which the reader then takes as one.
-    vector = F.struct(F.lit(0).cast("byte").alias("type"), F.lit(FEATURE_SPACE + 1).alias("size"), F.col("indices"), ones.alias("values"))
-    hashed.select((F.col("label") > 0).cast("double").alias("label"), vector.alias("features"), "names").write.parquet(f"{folder}/rows")
-    data = spark.read.schema(StructType([StructField("label", DoubleType()), StructField("features", VectorUDT())])).parquet(f"{folder}/rows")
-    names = feature_name_map(spark.read.parquet(f"{folder}/rows").select("names"))
-    n = data.count()
-    if not n:
+    hashed.select((F.col("label") > 0).cast("double").alias("label"), "indices", "names").write.parquet(f"{folder}/sample")
+    sample = spark.read.parquet(f"{folder}/sample")
+    names = feature_name_map(sample).persist()
+    used = np.array([r.idx for r in names.select("idx").distinct().orderBy("idx").collect()], np.int32)
+    if not len(used):
         return names.select("name", "idx", F.lit(0.0).alias("weight"))
-    model = LogisticRegression(regParam=1.0 / (c * n), standardization=False, maxIter=MOST_PASSES, tol=1e-9).fit(data)
-    if model.hasSummary and model.summary.totalIterations >= MOST_PASSES:
+    places = sample.select("label", "indices").mapInArrow(lambda batches: _renumbered(batches, used), "label double, indices array<int>")
+    # The columns of a sparse vector, which the reader then takes as one.
+    vector = F.struct(F.lit(0).cast("byte").alias("type"), F.lit(len(used)).alias("size"), F.col("indices"), F.transform("indices", lambda i: F.lit(1.0)).alias("values"))
+    places.select("label", vector.alias("features")).write.parquet(f"{folder}/vectors")
+    data = spark.read.schema(StructType([StructField("label", DoubleType()), StructField("features", VectorUDT())])).parquet(f"{folder}/vectors")
+    model = LogisticRegression(regParam=1.0 / (c * data.count()), standardization=False, maxIter=MOST_PASSES, tol=1e-7).fit(data)
+    if model.summary.totalIterations >= MOST_PASSES:
         raise RuntimeError(f"the model has not settled after {MOST_PASSES} passes")
-    # One weight for each index of the fixed space, kept as a column of the model's size.
-    weights = spark.createDataFrame([(model.coefficients.toArray().tolist(),)], "weights array<double>")
-    learned = weights.select(F.posexplode("weights").alias("idx", "weight"))
+    learned = spark.createDataFrame(pa.table({"idx": used, "weight": model.coefficients.toArray()}))
     return names.join(learned, "idx").select("name", "idx", "weight").orderBy(F.desc("weight"), "name")
 
 
