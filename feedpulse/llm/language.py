@@ -7,9 +7,9 @@ the word's script are out.  The best path over the words, with a penalty for
 every switch of language, labels the spans, and the language that most letters
 fall to is the prediction; its share of the letters is the score.
 
-The weights are fitted on labelled rows, at most about ``TRAINING_DOCS``
-whole texts; beyond that a share of the rows is taken by a hash of their
-text.  A text that is null or has no letter is ``und`` with score 0.
+The weights are fitted on labelled rows.  Of a language with more than
+``TRAINING_DOCS`` different texts about that many are taken, whole, by a hash
+of their text; smaller languages are learned from all they have.  A text that is null or has no letter is ``und`` with score 0.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.llm.words import slices
 
-TRAINING_DOCS = 20_000
+TRAINING_DOCS = 5_000    # different texts learned from, for each language
 SLOTS = 1 << 16          # hashed letter runs of each length
 SWITCH = 12.0            # log score that a change of language costs
 FOREIGN_SCRIPT = -40.0
@@ -133,13 +133,16 @@ def _count_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", most: int = TRAINING_DOCS) -> Model:
     """A model of the languages in ``lang_col``; rows without text or label are left out."""
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text is not null and lang is not null")
-    total = rows.count()
-    if total > most:
-        rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * most / total))
-    found = rows.mapInArrow(_count_rows, "lang string, place long, n long").groupBy("lang", "place").agg(F.sum("n").alias("n"))
-    languages = sorted(r[0] for r in rows.select("lang").distinct().limit(MOST_LANGUAGES + 1).collect())
-    if len(languages) > MOST_LANGUAGES:
+    # A share of all hash values holds about ``most`` different texts of each language, however many there are.
+    sizes = rows.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("n")).limit(MOST_LANGUAGES + 1).collect()
+    if len(sizes) > MOST_LANGUAGES:
         raise ValueError(f"more than {MOST_LANGUAGES} languages")
+    large = [x for r in sizes if r.n > most for x in (F.lit(r.lang), F.lit(most / r.n * 2.0**64 - 2.0**63))]
+    if large:
+        share = F.try_element_at(F.create_map(*large), F.col("lang"))
+        rows = rows.where(share.isNull() | (F.xxhash64("text") < share)).dropDuplicates(["lang", "text"])
+    found = rows.mapInArrow(_count_rows, "lang string, place long, n long").groupBy("lang", "place").agg(F.sum("n").alias("n"))
+    languages = sorted(r.lang for r in sizes)
     counts = np.zeros((3, SLOTS, max(1, len(languages))))
     table = found.toPandas()  # at most three tables of slots per language
     counts.reshape(3 * SLOTS, -1)[table["place"], np.searchsorted(languages, table["lang"]) if len(table) else []] = table["n"]

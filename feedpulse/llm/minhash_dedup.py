@@ -222,6 +222,14 @@ def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = PERCENT_KEPT_ONCE) -> DataFrame:
-    """``docs`` without the near duplicates of documents with smaller ids."""
-    gone = near_duplicates(docs, id_col, text_col, percent=percent).where("not kept").select(id_col).distinct()
-    return docs.join(gone, id_col, "left_anti").select(docs.columns)
+    """One row of ``docs`` for each group of near duplicates, and all rows without words.
+
+    Rows are told apart by id and text together, so ids may be missing or stand
+    more than once.  Rows that agree in both are copies like others."""
+    own = docs.withColumn("_row", F.xxhash64(id_col, text_col))
+    found = near_duplicates(own, "_row", text_col, percent=percent).checkpoint()
+    gone = found.where("not kept").select("_row").distinct()
+    again = found.where("kept and n_shingles > 0").groupBy("_row").agg(F.count("*").alias("_n")).where("_n > 1").select("_row")
+    left = own.join(gone, "_row", "left_anti")
+    once = left.join(again, "_row", "left_semi").dropDuplicates(["_row"])
+    return left.join(again, "_row", "left_anti").unionByName(once).select(docs.columns)

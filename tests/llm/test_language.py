@@ -45,3 +45,11 @@ def test_held_out_accuracy(spark, sf001):
     truth = spark.read.parquet(os.path.join(sf001, "documents.parquet")).select("doc_id", "lang")
     right = got.where("held_out").join(truth.where("lang is not null"), "doc_id").select(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0]
     assert right >= 0.97
+
+
+def test_rare_languages_are_learned_beside_very_common_ones(spark):
+    rows = [(f"the fox number {i} jumps over that lazy dog", "aa") for i in range(3000)] + [("the same text again and again", "aa")] * 500
+    rows += [("der braune fuchs springt ueber den faulen hund", "bb")]
+    model = language.train(spark.createDataFrame(rows, "text string, lang string"), most=20)
+    docs = spark.createDataFrame([(1, "braune fuchs"), (2, "lazy dog")], "doc_id long, text string")
+    assert [r.lang_pred for r in language.label(docs, model).orderBy("doc_id").collect()] == ["bb", "aa"]
