@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,13 @@ from feedpulse.session import checkpoint_dir
 LEAST_SHARE = 0.5        # of a text's letters that its main language must have
 
 
+def _beside(docs: DataFrame, taken: tuple[str, ...], work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``work`` done on ``docs`` whose own columns of the names in ``taken`` are set aside meanwhile."""
+    aside = {c: f"_own_{c}" for c in docs.columns if c in taken}
+    done = work(docs.withColumnsRenamed(aside)).drop(*aside)
+    return done.withColumnsRenamed({new: old for old, new in aside.items()}).select(docs.columns)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with letters, mainly in one language; a missing ``lang`` is filled in.
 
@@ -28,14 +36,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = language.train(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    labelled = language.label(docs, model).where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_SHARE))
-    return labelled.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    certain = (F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_SHARE)
+    return _beside(docs, ("lang_pred", "score", "spans"),
+                   lambda own: language.label(own, model).where(certain).withColumn("lang", F.coalesce("lang", "lang_pred")))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without runs of lines that an earlier one has; those with nothing else go."""
-    kept = line_dedup.drop_repeated_lines(docs).where("n_removed = 0 or trim(text) != ''")
-    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    kept = _beside(docs.withColumn("_lines_before", F.length("text")), ("n_removed",), line_dedup.drop_repeated_lines)
+    kept = kept.where("length(text) = _lines_before or _lines_before is null or trim(text) != ''").drop("_lines_before")
+    if "n_chars" in docs.columns:
+        kept = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return kept.select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,8 +57,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of the benchmark."""
-    marked = benchmark_leaks.mark(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return marked.where(F.size("leaks") == 0).select(docs.columns)
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    return _beside(docs, ("leaks",), lambda own: benchmark_leaks.mark(own, benchmark).where(F.size("leaks") == 0))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
