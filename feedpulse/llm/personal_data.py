@@ -11,7 +11,8 @@ decides.  Everything that touches texts is a built-in Spark expression, and
 only counts of vote and feature patterns reach the driver.
 
 Positions are in characters, ends exclusive.  Null and empty texts hold no
-spans.  No form crosses a line break.
+spans.  No form crosses a line break.  Of overlapping matches of one form the
+leftmost counts.  Repeated rows each get their own spans.
 """
 
 from __future__ import annotations
@@ -38,26 +39,65 @@ NATIONAL = r"(?<![0-9+.-])\(?[0-9]{3}\)?[ .-]?[0-9]{3}[ .-][0-9]{4}(?![0-9.-])"
 IDENTITY = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
 TOKEN = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]{0,64}[0-9])[A-Za-z0-9+/_-]{20,}+"
 BEFORE = 24              # characters before a candidate that labelers see
+BLOCK = 64               # matches that are folded at once
+FAR = 2**31 - 1
 
 PRIVATE_WORDS = "phone|tel|call|mobile|fax|ssn|social|passport|token|key|secret|password|passwd|auth"
 PUBLIC_WORDS = "isbn|version|order|invoice|sha|md5|commit|hash|http|page|figure|id="
 DUMMY_VALUES = "(?i)^(?:123-45-6789|000-00-0000|[0()-]+|.*(?:example|sample|dummy|xxxx).*)$"
 
 
+def _held(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def before_each(values: Column, first: Column, merge: Callable[[Column, Column], Column], levels: int = 3) -> Column:
+    """For each of some integers, ``first`` merged with all that stand before it; ``merge`` is associative.
+
+    Blocks are folded apart and their totals in the same way, so no fold copies a list that grows with the array."""
+    def short(part: Column, start: Column) -> Column:
+        begin = F.struct(start.alias("now"), F.array().cast("array<int>").alias("all"))
+        return F.aggregate(part, begin, lambda done, v: F.struct(merge(done["now"], v).alias("now"), F.concat(done["all"], F.array(done["now"])).alias("all")),
+                           lambda done: done["all"])
+
+    if not levels:
+        return short(values, first)
+    cut = lambda whole: F.transform(F.sequence(F.lit(1), F.greatest(F.size(whole), F.lit(1)), F.lit(BLOCK)), lambda at: F.slice(whole, at, F.lit(BLOCK)))
+    totals = lambda parts: F.transform(parts, lambda part: F.aggregate(part, first, lambda a, b: merge(a, b)))
+    return _held(values, lambda whole: F.when(F.size(whole) <= BLOCK, short(whole, first)).otherwise(
+        _held(cut(whole), lambda parts: F.flatten(F.zip_with(parts, before_each(totals(parts), first, merge, levels - 1), short)))))
+
+
 def located(text: Column, form: str) -> Column:
     """Leftmost matches of ``form``: array of (start, end, value, before)."""
-    pairs = F.zip_with(F.regexp_extract_all(text, F.lit(form), F.lit(0)), F.split(text, form, -1),
-                       lambda value, gap: F.struct(value.alias("value"), gap.alias("gap")))
-    none = F.array().cast("array<struct<start:int,end:int,value:string,before:string>>")
+    pairs = F.filter(F.zip_with(F.regexp_extract_all(text, F.lit(form), F.lit(0)), F.split(text, form, -1),
+                                lambda value, gap: F.struct(value.alias("value"), gap.alias("gap"))), lambda pair: pair["value"].isNotNull())
+
+    def span(pair: Column, at: Column) -> Column:
+        start = at + F.length(pair["gap"])
+        return F.struct(start.alias("start"), (start + F.length(pair["value"])).alias("end"), pair["value"].alias("value"),
+                        F.right(pair["gap"], F.lit(BEFORE)).alias("before"))
+
+    lengths = lambda found: F.transform(found, lambda pair: F.length(pair["gap"]) + F.length(pair["value"]))
+    return _held(pairs, lambda found: F.zip_with(found, before_each(lengths(found), F.lit(0), lambda a, b: a + b), span))
+
+
+def apart_from(spans: Column, others: Column) -> Column:
+    """Those of ``spans``, sorted and apart from each other, that overlap none of ``others``."""
+    mark = lambda own: lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(own).alias("own"))
+    line = F.sort_array(F.concat(F.transform(spans, mark(True)), F.transform(others, mark(False))))
 
-    def add(done: Column, pair: Column) -> Column:
-        start = done["at"] + F.length(pair["gap"])
-        end = start + F.length(pair["value"])
-        span = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"), F.right(pair["gap"], F.lit(BEFORE)).alias("before"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+    def free(line: Column) -> Column:
+        """Whether each of ``spans`` starts after the others before it end, and ends before the next one starts."""
+        ended = before_each(F.transform(line, lambda s: F.when(s["own"], 0).otherwise(s["end"])), F.lit(0), F.greatest)
+        coming = F.reverse(before_each(F.reverse(F.transform(line, lambda s: F.when(s["own"], FAR).otherwise(s["start"]))), F.lit(FAR), F.least))
+        early = F.zip_with(line, ended, lambda s, end: F.struct(s["own"].alias("own"), s["end"].alias("end"), (end <= s["start"]).alias("free")))
+        both = F.zip_with(early, coming, lambda s, start: F.when(s["own"], s["free"] & (s["end"] <= start)))
+        return F.filter(both, lambda s: s.isNotNull())
 
-    found = F.filter(pairs, lambda pair: pair["value"].isNotNull())
-    return F.aggregate(found, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda done: done["spans"])
+    kept = _held(_held(line, free), lambda flags: F.filter(spans, lambda s, i: F.get(flags, i)))
+    return F.when((F.size(spans) == 0) | (F.size(others) == 0), spans).otherwise(kept)
 
 
 def _digits(value: Column) -> Column:
@@ -152,8 +192,7 @@ def find(docs: DataFrame, text_col: str = "text") -> DataFrame:
     kept = [c for c in docs.columns if c not in (text_col, "exact", "spans", "_open")]
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     found = docs.select(*kept, exact_spans(text).alias("exact"), candidates(text).alias("_open"))
-    apart = F.filter("_open", lambda c: ~F.exists("exact", lambda e: (e["start"] < c["end"]) & (c["start"] < e["end"])))
-    found = found.select(*kept, "exact", apart.alias("_open")).checkpoint()
+    found = found.select(*kept, "exact", apart_from(F.col("_open"), F.col("exact")).alias("_open")).checkpoint()
     counts = found.select(F.explode("_open").alias("c")).groupBy("c.votes", "c.traits").count().collect()  # a few hundred patterns
     weights = trait_weights([tuple(r) for r in counts])
     if counts:

@@ -40,6 +40,27 @@ def test_exact_spans_equal_plain_regexes(spark, sf001):
     assert personal_data.find(df.limit(0)).count() == 0
 
 
+def test_texts_full_of_matches(spark):
+    texts = ["10.0.0.1 " * 100_000, "+1 555-123-4567 555-123-4567 " * 20_000]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r for r in personal_data.find(df).collect()}
+    assert all([tuple(s) for s in got[i].exact] == _plain(t) for i, t in enumerate(texts))
+    assert len(got[0].exact) == 100_000
+
+
+def test_spans_apart_from_others(spark):
+    rng = random.Random(3)
+    rows = []
+    for _ in range(60):
+        cuts = sorted(rng.sample(range(2000), 2 * rng.randint(0, 150)))
+        others = [(a, a + rng.randint(1, 12)) for a in rng.sample(range(2000), rng.randint(0, 90))]
+        rows.append((list(zip(cuts[::2], cuts[1::2])), others))
+    kind = "array<struct<start:int,end:int>>"
+    df = spark.createDataFrame(rows, f"spans {kind}, others {kind}")
+    for r in df.select("*", personal_data.apart_from(df["spans"], df["others"]).alias("free")).collect():
+        assert r.free == [s for s in r.spans if not any(o.start < s.end and s.start < o.end for o in r.others)]
+
+
 def test_votes_add_spans(spark):
     secret = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b"
     rows = [(i, f"the token = \"{secret[:-2]}{i:02d}\" stays, call (017) 555-77{i:02d} now") for i in range(40)]
