@@ -3,7 +3,9 @@
 The event log is read as a file stream.  Counts are kept per (item, UTC
 event day, kind) in Spark's state store; the watermark trails the newest
 event time by the filing slack plus one day, so rows filed up to three days
-after their event day still update their day.  Days that fall behind the
+after their event day still update their day.  For the watermark no row is
+newer than its filing day: a device whose clock runs ahead keeps its event
+day but does not close the days of others.  Days that fall behind the
 watermark are final: they are appended once to a Parquet sink, whose commit
 log makes the output exactly-once across restarts.  Days still open live in
 the checkpoint's state, which Spark's state reader exposes, so the current
@@ -45,21 +47,20 @@ def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int
     return reader.parquet(path)
 
 
-def _day_of(window_col: str = "w"):
-    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(f"{window_col}.start")) / F.lit(86400)).cast("int"))
-
-
 def item_counter_updates(events: DataFrame) -> DataFrame:
-    """Streaming aggregate: per (day window, item, kind) the count of
-    display-list entries ('display') and clicks ('click')."""
+    """Streaming aggregate: per (day window, item, event day, kind) the count of
+    display-list entries ('display') and clicks ('click').  The window is that
+    of the event day, or of the day after filing where the clock was ahead."""
+    filed = F.timestamp_seconds((F.unix_date("dt") + 1).cast("long") * 86400)
     ev = (events.where(F.col("time").isNotNull() & F.col("did").isNotNull() & (F.col("did") != ""))
-          .withColumn("ts", F.timestamp_millis("time")).withWatermark("ts", LATE_DELAY))
+          .withColumn("event_day", F.date_from_unix_date(F.floor(F.col("time") / 86_400_000).cast("int")))
+          .withColumn("ts", F.least(F.timestamp_millis("time"), filed)).withWatermark("ts", LATE_DELAY))
     shown = ev.where(F.col("event_id") == config.DISPLAY).select(
-        "ts", F.explode("news").alias("item"), F.lit("display").alias("kind"))
-    clicked = ev.where(F.col("event_id") == config.CLICK).select("ts", F.col("news_id").alias("item"),
+        "ts", "event_day", F.explode("news").alias("item"), F.lit("display").alias("kind"))
+    clicked = ev.where(F.col("event_id") == config.CLICK).select("ts", "event_day", F.col("news_id").alias("item"),
                                                                  F.lit("click").alias("kind"))
     rows = shown.unionByName(clicked).where(F.col("item").isNotNull() & (F.col("item") != ""))
-    return rows.groupBy(F.window("ts", "1 day").alias("w"), "item", "kind").agg(F.count(F.lit(1)).alias("count"))
+    return rows.groupBy(F.window("ts", "1 day").alias("w"), "item", "event_day", "kind").agg(F.count(F.lit(1)).alias("count"))
 
 
 def run_to_end(agg: DataFrame, run_dir: str, name: str):
@@ -84,9 +85,9 @@ def live_item_counters(spark: SparkSession, events: DataFrame, run_dir: str) ->
     """Run (or resume) the counter stream in ``run_dir`` and return the
     current counters: item, event_day, kind, count."""
     run_to_end(item_counter_updates(events), run_dir, "live_item_counters")
-    final, state = _final_and_open(spark, run_dir, "w struct<start:timestamp,end:timestamp>, item string, kind string, count bigint")
-    cols = ["item", _day_of().alias("event_day"), "kind", "count"]
-    return final.select(*cols).unionByName(state.select(*cols))
+    final, state = _final_and_open(spark, run_dir, "w struct<start:timestamp,end:timestamp>, item string, event_day date, kind string, count bigint")
+    cols = ["item", "event_day", "kind", "count"]
+    return final.select(*cols).unionByName(state.select(*cols)).groupBy("item", "event_day", "kind").agg(F.sum("count").alias("count"))
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:

@@ -1,11 +1,14 @@
 """Topic vectors, topic words, document neighbours and the resumable
 streams, on small inputs."""
 
+import datetime as dt
 import os
 
 import numpy as np
 
+from feedpulse import config
 from feedpulse.plans import topics
+from feedpulse.sources.tables import SCHEMAS
 from feedpulse.streaming import counters
 from tests.sqlcheck import assert_same, duck
 
@@ -67,3 +70,16 @@ def test_streams_resume_without_double_counting(spark, data_dir):
     run2 = counters.new_run_dir(spark, "test_score")
     counters.live_popular_score_job(spark, root, None, run2)
     assert_same(counters.live_popular_score_job(spark, root, None, run2), con, counters.LIVE_POPULAR_SCORE_SQL)
+
+
+def test_a_clock_far_ahead_closes_no_days(spark, tmp_path):
+    schema = SCHEMAS["actions"]
+    day = lambda n: dt.date(2026, 5, n)
+    ms = lambda d: int(dt.datetime(d.year, d.month, d.day, 12, tzinfo=dt.timezone.utc).timestamp()) * 1000
+    files = [[(day(10), day(10)), (dt.date(2031, 1, 1), day(10))], [(day(9), day(10)), (day(10), day(11))], [(day(10), day(12)), (day(9), day(12))]]
+    for rows in files:
+        made = [{"event_id": config.CLICK, "did": "d", "time": ms(event), "dt": filed, "news_id": "a"} for event, filed in rows]
+        spark.createDataFrame([tuple(r.get(f) for f in schema.names) for r in made], schema).coalesce(1).write.mode("append").parquet(str(tmp_path / "actions.parquet"))
+    events = counters.stream_table(spark, str(tmp_path), "actions", files_per_batch=1)
+    got = counters.live_item_counters(spark, events, str(tmp_path / "run")).collect()
+    assert sorted((r.event_day, r["count"]) for r in got) == [(day(9), 2), (day(10), 3), (dt.date(2031, 1, 1), 1)]
