@@ -19,6 +19,7 @@ from feedpulse.functions.campaign import campaign_of, campaign_sql
 from feedpulse.functions.dates import date_of_yyyymmdd, day_of_ms, epoch_ms, to_date, yyyymmdd
 from feedpulse.functions.devices import has_device, platform
 from feedpulse.operators.quantiles import exact_median
+from feedpulse.operators.versions import new_store, publish, published
 from feedpulse.sources.events import events_in_days
 from feedpulse.sources.tables import Tables
 
@@ -509,10 +510,24 @@ def merge_history(stored: DataFrame, new: DataFrame) -> DataFrame:
     return j.select(*keys, F.map_concat(kept, fresh).alias("history"))
 
 
-def retention_history_job(spark: SparkSession, root: str, days=None, span: int = 90) -> DataFrame:
+def store_history(new: DataFrame, store: str) -> DataFrame:
+    """Merge new lags into the history kept at ``store`` and return all of it.
+
+    Only the install days of ``new`` are written again.  A run that breaks off
+    changes nothing, and repeating one leaves the history as it is."""
+    spark, by, new = new.sparkSession, ["base_day"], new.persist()
+    stored = published(spark, store, new.schema, by)
+    touched = new.select("base_day").distinct()  # at most the report days and the span before them
+    publish(merge_history(stored.join(F.broadcast(touched), by, "left_semi"), new), store, by)
+    new.unpersist()
+    return published(spark, store, new.schema, by)
+
+
+def retention_history_job(spark: SparkSession, root: str, days=None, span: int = 90, store: str | None = None) -> DataFrame:
+    """The retention history after the report days; without a ``store`` a new one begins."""
     t = Tables(spark, root)
     s, e = _days(days)
-    return retention_history(t.installs, t.actions, s, e, span)
+    return store_history(retention_history(t.installs, t.actions, s, e, span), store or new_store(spark, "retention-history"))
 
 
 RETENTION_HISTORY_SQL = ("with " + _ACTIVE_CTE + "," + _FACT_CTE + "," + _RETENTION_FACT_CTE + """

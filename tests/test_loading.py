@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from feedpulse.operators.sinks import read_if_there
-from feedpulse.plans import engagement, ingest, similarity
+from feedpulse.plans import engagement, ingest, retention, similarity
 
 DAY = dt.date(2024, 5, 1)
 
@@ -49,3 +49,19 @@ def test_duplicate_pairs_are_those_marked_among_all_pairs(spark):
     found = similarity.duplicate_pairs(articles, vectors, DAY).select("a", "b", F.round("similarity", 9))
     assert 0 < len(expected) < 60 * 59 / 2
     assert sorted(map(tuple, found.collect())) == expected
+
+
+def test_late_lags_join_the_stored_retention_history(spark, tmp_path):
+    kind = "base_day date, device_type string, utm_source string, utm_medium string, utm_campaign string, history map<string,string>"
+    store = str(tmp_path / "history")
+
+    def load(*rows):
+        new = spark.createDataFrame([(day, "all", source, "m", "c", history) for day, source, history in rows], kind)
+        return {(r.base_day, r.utm_source): r.history for r in retention.store_history(new, store).collect()}
+
+    later = DAY + dt.timedelta(days=1)
+    load((DAY, "a", {"1": "0.500", "2": "0.250"}), (DAY, "b", {"1": "1.000"}), (later, "a", {"1": "0.100"}))
+    want = {(DAY, "a"): {"1": "0.500", "2": "0.300", "3": "0.125"}, (DAY, "b"): {"1": "1.000"}, (DAY, "c"): {"3": "0.000"}, (later, "a"): {"1": "0.100"}}
+    late = (DAY, "a", {"2": "0.300", "3": "0.125"}), (DAY, "c", {"3": "0.000"})
+    assert load(*late) == want and load(*late) == want and load() == want
+    assert [len(list((tmp_path / "history/rows").glob(f"run=*/base_day={d}"))) for d in (DAY, later)] == [3, 1]
