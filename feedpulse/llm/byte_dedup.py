@@ -23,6 +23,7 @@ texts follow each other in the order of a hash; rows without an id come last.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from uuid import uuid4
 
 import numpy as np
@@ -33,6 +34,7 @@ from pyspark.sql import functions as F
 from feedpulse.llm.arrow_groups import by_key, whole_groups
 from feedpulse.llm.run_index import RunIndex, join
 from feedpulse.llm.words import SLICE_BYTES, mix, slices, utf8
+from feedpulse.operators.sinks import stored
 from feedpulse.session import checkpoint_dir
 
 WINDOW = 100
@@ -266,8 +268,7 @@ def remove_earlier(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(2**63 - 1)).alias("id"), key.alias("key"), text.alias("text"))
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     packed = texts.mapInArrow(lambda batches: _segments(batches, buckets), "bucket long, data binary")
-    by_key(packed, "bucket").mapInArrow(_met, "anchor long, digest long, id long, key long, at int, size int, state int").write.parquet(f"{folder}/met")
-    met = spark.read.parquet(f"{folder}/met")
+    met = stored(by_key(packed, "bucket").mapInArrow(_met, "anchor long, digest long, id long, key long, at int, size int, state int"), f"{folder}/met")
 
     segments = met.where(F.col("state") != _COPY)
     first = segments.groupBy("anchor", "digest").agg(F.min(F.struct("id", "key", "at", "size", "state")).alias("one")).select("anchor", "digest", "one.*")
@@ -275,17 +276,17 @@ def remove_earlier(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     wanted = (first.join(several, "anchor").withColumn("many", F.col("n") > MANY).groupBy(F.col("key").alias("own"))
               .agg(F.collect_list(F.struct("anchor", "digest", "id", "key", "at", "size", "many")).alias("wanted")))
     pieces = texts.join(wanted, F.col("key") == F.col("own")).select("text", "wanted").mapInArrow(_fetched, "anchor long, digest long, id long, key long, at int, size int, data binary")
-    pieces.write.parquet(f"{folder}/pieces")
-    pieces = spark.read.parquet(f"{folder}/pieces")
+    pieces = stored(pieces, f"{folder}/pieces")
 
     marked = by_key(pieces.where("data is not null"), "anchor").mapInArrow(_searched, "key long, at int, size int")
     first_single = pieces.where("data is null and digest is not null").groupBy("digest").agg(F.min(F.struct("id", "key", "at", "size")).alias("one")).select("one.*")
     open_ = F.col("state") != _SETTLED
-    known = [(segments.where(open_), SEGMENT), (first.where(open_), FIRST), (pieces.where("digest is null"), GONE), (first_single, FIRST_SINGLE), (marked, GONE), (met.where(F.col("state") == _COPY), GONE)]
-    ranges = None
-    for rows, what in known:
-        rows = rows.select("key", "at", "size", F.lit(what).alias("known"))
-        ranges = rows if ranges is None else ranges.unionAll(rows)
+
+    def ranges_of(*known: tuple[DataFrame, int]) -> DataFrame:
+        return reduce(DataFrame.unionAll, [rows.select("key", "at", "size", F.lit(what).alias("known")) for rows, what in known])
+
+    found = stored(ranges_of((first.where(open_), FIRST), (first_single, FIRST_SINGLE), (marked, GONE)), f"{folder}/found")
+    ranges = ranges_of((segments.where(open_), SEGMENT), (pieces.where("digest is null"), GONE), (met.where(F.col("state") == _COPY), GONE)).unionAll(found)
     ranges = ranges.groupBy(F.col("key").alias("_key")).agg(F.collect_set(F.struct("at", "size", "known")).alias("_ranges"))
 
     new = {"kept": "binary", "n_bytes": "long", "n_removed": "long", "n_spans": "long"}

@@ -1,9 +1,12 @@
 """Exact round trips of the text and table forms written by the jobs."""
 
+import re
 import tempfile
+import time
 
 from pyspark.sql import functions as F
 
+from feedpulse.operators import sinks
 from feedpulse.plans import ranking, similarity, topics
 
 
@@ -53,3 +56,15 @@ def test_text_formats_round_trip(spark):
         schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("n", T.IntegerType())])
         tf.write_tsv(spark.createDataFrame([("a", 1), ("b", 2)], schema), f"{d}/tsv", single_file=True)
         assert sorted(tuple(r) for r in tf.read_tsv(spark, f"{d}/tsv", schema).collect()) == [("a", 1), ("b", 2)]
+
+
+def test_stored_leaves_no_shuffle_files(spark, tmp_path):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: set(re.findall(r"shuffle_\d+_\S*?\.data", disk.getAllFiles().mkString(" ")))
+    before = shuffled()
+    out = sinks.stored(spark.range(1000).repartition(3, "id"), str(tmp_path / "rows"))
+    until = time.time() + 20
+    while shuffled() - before and time.time() < until:
+        time.sleep(0.2)
+    assert not shuffled() - before
+    assert out.count() == 1000
