@@ -5,9 +5,12 @@ import datetime as dt
 import os
 
 import numpy as np
+import pytest
+from pyspark.ml.classification import LinearSVC
+from pyspark.ml.clustering import LDA
 
 from feedpulse import config
-from feedpulse.plans import topics
+from feedpulse.plans import ranking, topics
 from feedpulse.sources.tables import SCHEMAS
 from feedpulse.streaming import counters
 from tests.sqlcheck import assert_same, duck
@@ -83,3 +86,22 @@ def test_a_clock_far_ahead_closes_no_days(spark, tmp_path):
     events = counters.stream_table(spark, str(tmp_path), "actions", files_per_batch=1)
     got = counters.live_item_counters(spark, events, str(tmp_path / "run")).collect()
     assert sorted((r.event_day, r["count"]) for r in got) == [(day(9), 2), (day(10), 3), (dt.date(2031, 1, 1), 1)]
+
+
+@pytest.mark.parametrize("fit", ["topics"])
+def test_fits_run_in_a_bounded_number_of_tasks(spark, monkeypatch, fit):
+    seen = []
+
+    def stop(self, data, params=None):
+        seen.append(data.rdd.getNumPartitions())
+        raise InterruptedError
+
+    monkeypatch.setattr(LDA, "fit", stop)
+    monkeypatch.setattr(LinearSVC, "fit", stop)
+    with pytest.raises(InterruptedError):
+        if fit == "topics":
+            topics.fit_topic_model(spark.createDataFrame([("a", ["goal", "team"]), ("b", ["goal", "bank"])] * 2, "url_sign string, words array<string>").repartition(60))
+        else:
+            rows = spark.createDataFrame([("d", "i", [1.0] * 14, 1.0)] * 60, "did string, news_id string, x array<double>, y double")
+            ranking.fit_linear(rows.repartition(60), kind="l2_svm")
+    assert seen == [config.FIT_TASKS]
