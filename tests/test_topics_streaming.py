@@ -88,7 +88,7 @@ def test_a_clock_far_ahead_closes_no_days(spark, tmp_path):
     assert sorted((r.event_day, r["count"]) for r in got) == [(day(9), 2), (day(10), 3), (dt.date(2031, 1, 1), 1)]
 
 
-@pytest.mark.parametrize("fit", ["topics"])
+@pytest.mark.parametrize("fit", ["topics", "svm"])
 def test_fits_run_in_a_bounded_number_of_tasks(spark, monkeypatch, fit):
     seen = []
 
