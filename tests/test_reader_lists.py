@@ -1,11 +1,15 @@
 """Lists made from what devices read: also-read articles and personal feeds."""
 
+import datetime as dt
 import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from feedpulse import config
 from feedpulse.plans import also_read, personal_feed
+from tests.shuffles import shuffled_mb
 from tests.sqlcheck import assert_same, duck
 
 
@@ -26,6 +30,21 @@ def test_heavy_devices_are_counted_in_blocks(spark, block):
     assert {(r.a, r.b): r.common for r in got.collect()} == want
 
 
+def test_long_reading_lists_shuffle_no_pairs(spark):
+    day = dt.datetime(2026, 10, 5, tzinfo=dt.timezone.utc)
+    reads = [(did, first + n) for did, first in (("one", 0), ("two", 1990)) for n in range(2000)]
+    reads += [(f"d{n}", n) for n in range(3990)]   # every article has a second reader
+    made = spark.createDataFrame(reads, "did string, n long")
+    clicks = made.select("did", F.format_string("i%05d", "n").alias("news_id"), F.lit(config.CLICK).alias("event_id"),
+                         F.lit(int(day.timestamp()) * 1000).alias("time"), F.lit(day.date()).alias("dt"))
+    before = shuffled_mb(spark)
+    got = also_read.also_read(clicks, dt.date(2026, 10, 1), dt.date(2026, 10, 31), k=4).collect()
+    both = [f"i{n:05}" for n in range(1990, 2000)]
+    assert sorted((r.item, r["rank"], r.neighbour, r.common, r.similarity) for r in got) == [
+        (a, i, b, 2, 2 / 3) for a in both for i, b in enumerate([b for b in both if b != a][:4], 1)]
+    assert shuffled_mb(spark) - before < 5
+
+
 @pytest.mark.parametrize("at_once", [3, 1000])
 def test_feed_equals_scoring_every_article(spark, monkeypatch, at_once):
     monkeypatch.setattr(personal_feed, "SETS_AT_ONCE", at_once)
