@@ -53,6 +53,28 @@ def test_topic_vectors_are_shares_and_repeatable(spark):
         assert len({r.word for r in ws}) == len(ws)
 
 
+def test_large_vocabularies_train_on_the_cluster(spark, tmp_path, monkeypatch):
+    """Made-up articles of three themes with 4,000 words each; MLlib would send all weights to the driver in each pass."""
+    monkeypatch.setattr(LDA, "fit", lambda *a: pytest.fail("the weights go to the driver"))
+    rng = np.random.default_rng(5)
+    rows = [(f"{t}-{i}", [f"w{t}x{w}" for w in rng.integers(0, 4000, 400)]) for t in range(3) for i in range(100)]
+    docs = spark.createDataFrame([*rows, ("copy", rows[0][1]), ("empty", [])], "url_sign string, words array<string>").cache()
+    model = topics.fit_topic_model(docs, k=6, seed=3, max_iter=6)
+    assert len(model.stages[1].vocabulary) > 10_000
+    got = {r.url_sign: np.array(r.topic) for r in topics.topic_vectors(model, docs).collect()}
+    assert len(got) == 302 and all(v.min() >= 0 and abs(v.sum() - 1) < 1e-6 for v in got.values())
+    assert np.allclose(got["copy"], got["0-0"])
+    themes = [np.mean([v for u, v in got.items() if u.startswith(f"{t}-")], axis=0) for t in range(3)]
+    assert len({int(t.argmax()) for t in themes}) == 3
+    topics.save_topic_model(model, str(tmp_path / "model"))
+    again = topics.load_topic_model(str(tmp_path / "model"))
+    assert all(np.allclose(r.topic, got[r.url_sign]) for r in topics.topic_vectors(again, docs).collect())
+    words = topics.topic_words(spark, again, n=5).collect()
+    assert len(words) == 30 and all(0 < r.weight < 1 for r in words)
+    repeated = topics.fit_topic_model(docs.repartition(5), k=6, seed=3, max_iter=6)
+    assert all(np.allclose(r.topic, got[r.url_sign]) for r in topics.topic_vectors(repeated, docs).collect())
+
+
 def test_doc_neighbours_find_the_copy(spark):
     docs = topics.topic_documents(_docs(spark)).cache()
     model = topics.fit_embeddings(docs, size=20, window=3, passes=3, seed=5)
