@@ -75,6 +75,21 @@ def test_large_vocabularies_train_on_the_cluster(spark, tmp_path, monkeypatch):
     assert all(np.allclose(r.topic, got[r.url_sign]) for r in topics.topic_vectors(repeated, docs).collect())
 
 
+def test_only_the_vocabulary_reaches_the_driver(spark):
+    """40,000 made-up terms in two documents each: a result above 1 MB, as from the best of every partition, is refused."""
+    docs = spark.range(80).selectExpr("transform(sequence(0, 999), x -> concat('term', lpad(id div 2 * 1000 + x, 6, '0'))) as terms")
+    limits, adaptive = spark._jsc.sc().conf(), "spark.sql.adaptive.coalescePartitions.enabled"
+    before = limits.get("spark.driver.maxResultSize", "1g")
+    spark.conf.set(adaptive, "false")
+    limits.set("spark.driver.maxResultSize", "1m")
+    try:
+        got = topics.topic_vocabulary(docs, size=5000)
+    finally:
+        limits.set("spark.driver.maxResultSize", before)
+        spark.conf.unset(adaptive)
+    assert got == [f"term{i:06}" for i in range(5000)]
+
+
 def test_doc_neighbours_find_the_copy(spark):
     docs = topics.topic_documents(_docs(spark)).cache()
     model = topics.fit_embeddings(docs, size=20, window=3, passes=3, seed=5)
