@@ -7,6 +7,8 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from feedpulse import config
+from feedpulse.operators.decay import decayed_scores
 from feedpulse.plans import ingest, interest, serving
 from feedpulse.sources.tables import Tables
 
@@ -17,6 +19,17 @@ def _all(spark, store):
     return {name: sorted(map(str, serving.served(spark, store, name).collect())) for name in serving.SETS}
 
 
+def test_scores_do_not_depend_on_the_order_of_rows(spark):
+    """Made-up clicks on three items at uneven times of one day."""
+    ms = int(AT.replace(tzinfo=dt.timezone.utc).timestamp()) * 1000
+    clicks = spark.range(6000).select(
+        F.lit("d").alias("did"), (F.col("id") % 3).cast("string").alias("news_id"), F.lit(config.CLICK).alias("event_id"),
+        (F.lit(ms) - F.col("id") * 7919 % 86_400_000).alias("time"), F.lit(AT.date()).alias("dt"))
+    orders = [clicks.coalesce(1).sortWithinPartitions("time"), clicks.coalesce(1).sortWithinPartitions(F.desc("time")), clicks.repartition(7)]
+    first, *others = [sorted(map(tuple, decayed_scores(rows, AT).collect())) for rows in orders]
+    assert len(first) == 3 and all(rows == first for rows in others)
+
+
 def test_sets_change_as_a_whole(spark, sf001, tmp_path, monkeypatch):
     store, t = str(tmp_path), Tables(spark, sf001)
     rows = serving.serving_refresh_job(spark, sf001, AT, store).collect()
